@@ -6,8 +6,8 @@ the data, so the rank is computed from value counts instead:
 
 1. count rows per distinct value (partial aggregation folds a hot value,
    such as a rate shared by a third of all rows, into one row);
-2. cut the distinct values into range buckets at approximate quantiles, so
-   every bucket holds a similar number of distinct values;
+2. cut the distinct values into range buckets at approximate quantiles (a
+   scalar subquery), so every bucket holds a similar number of distinct values;
 3. per bucket, sum the counts (one row per bucket) and turn those sums into
    offsets with a window over the few bucket rows;
 4. inside each bucket, a window over its distinct values gives the number of
@@ -34,15 +34,21 @@ def rank_descending(df: DataFrame, value_col: str, rank_col: str,
     v = F.col(value_col)
     counts = df.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
-    # `buckets - 1` cut points: a bounded list, the only data sent to the driver.
-    found = counts.agg(F.percentile_approx("_v", probs, 10_000).alias("_b")).first()["_b"] or []
-    cuts = F.array(*[F.lit(float(b)) for b in sorted(set(found))]) if found else F.array().cast("array<double>")
-    # Bucket 0 holds the greatest values: count the cut points above the value.
-    bucket = F.size(F.filter(cuts, lambda b: b > F.col("_v")))
+    # Cut points at approximate quantiles of the distinct values, as a scalar
+    # subquery: planned once, never collected by hand.
+    cuts = counts.agg(F.percentile_approx("_v", probs, 10_000).cast("array<double>")).scalar()
+    # Bucket = number of distinct cut points below the value: the value's
+    # 1-based position in the sorted union of the cut points and itself, minus
+    # one.  Equal values share a bucket; a greater value never has a lower one.
+    own = F.array(F.col("_v").cast("double"))
+    bucket = F.array_position(F.sort_array(F.array_union(F.coalesce(cuts, own), own)),
+                              F.col("_v").cast("double")) - 1
     counts = counts.withColumn("_bucket", bucket)
     per_bucket = counts.groupBy("_bucket").agg(F.sum("_n").alias("_bn"))
     # One row per bucket, so this global window is small by construction.
-    before = Window.partitionBy().orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # Higher buckets hold greater values and come first in a descending rank.
+    before = Window.partitionBy().orderBy(F.col("_bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_bucket", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy("_bucket").orderBy(F.col("_v").desc()).rowsBetween(
         Window.unboundedPreceding, -1)

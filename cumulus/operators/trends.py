@@ -20,8 +20,16 @@ def _trailing(order_col: str, window: int, partition: str | None = None):
     return w.orderBy(order_col).rowsBetween(-(window - 1), Window.currentRow)
 
 
-def _trailing_mean(measure: str, w, places: int):
-    return exact_mean(F.sum(measure).over(w), F.count(measure).over(w), places)
+def _with_trailing_means(df: DataFrame, measures: dict[str, str], w, places: int) -> DataFrame:
+    # Window sums and counts are computed once as columns; the exact rounding
+    # then reads those columns instead of repeating the window aggregates.
+    staged = df
+    for measure in measures:
+        staged = staged.withColumns({f"_s_{measure}": F.sum(measure).over(w),
+                                     f"_n_{measure}": F.count(measure).over(w)})
+    for measure, out in measures.items():
+        staged = staged.withColumn(out, exact_mean(f"_s_{measure}", f"_n_{measure}", places))
+    return staged.drop(*[f"_{p}_{m}" for m in measures for p in ("s", "n")])
 
 
 def monthly_totals(clean: DataFrame) -> DataFrame:
@@ -68,16 +76,14 @@ def national_moving_average(clean: DataFrame, window: int = 7) -> DataFrame:
     daily = clean.groupBy(S.DATE).agg(
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
     w = _trailing(S.DATE, window)
-    return daily.select(S.DATE, "new_cases", "new_deaths",
-                        _trailing_mean("new_cases", w, 1).alias("cases_ma"),
-                        _trailing_mean("new_deaths", w, 1).alias("deaths_ma"))
+    return _with_trailing_means(daily, {"new_cases": "cases_ma", "new_deaths": "deaths_ma"}, w, 1)
 
 
 def locality_moving_average(clean: DataFrame, window: int = 7) -> DataFrame:
     """Each locality's trailing mean of daily cases over up to `window` reports (0 decimals)."""
     w = _trailing(S.DATE, window, S.KEY)
-    return clean.select(S.DATE, S.KEY, "new_cases",
-                        _trailing_mean("new_cases", w, 0).alias("cases_ma"))
+    return _with_trailing_means(clean.select(S.DATE, S.KEY, "new_cases"),
+                                {"new_cases": "cases_ma"}, w, 0)
 
 
 def monthly_growth(clean: DataFrame, across: str = "max") -> DataFrame:
@@ -144,12 +150,11 @@ def national_daily_view(clean: DataFrame, window: int = 7) -> DataFrame:
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
         F.sum(S.CASES).alias("total_cases"), F.sum(S.DEATHS).alias("total_deaths"))
     w = _trailing(S.DATE, window)
-    return daily.select(
+    series = daily.select(
         S.DATE, cal["year"].alias("year"), cal["month"].alias("month"),
         cal["iso_week"].alias("iso_week"),
-        "new_cases", "new_deaths", "total_cases", "total_deaths",
-        _trailing_mean("new_cases", w, 1).alias("cases_ma"),
-        _trailing_mean("new_deaths", w, 1).alias("deaths_ma"))
+        "new_cases", "new_deaths", "total_cases", "total_deaths")
+    return _with_trailing_means(series, {"new_cases": "cases_ma", "new_deaths": "deaths_ma"}, w, 1)
 
 
 def region_daily_view(clean: DataFrame) -> DataFrame:

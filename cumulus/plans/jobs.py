@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cumulus import schema as S
 from cumulus.operators import audits, entities, merge, panel, trends, validation
@@ -36,17 +37,27 @@ class CleanTables:
 def validate_and_store(raw: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write accepted reports as the raw typed table and rejected ones to quarantine.
 
-    The split is one pass over the feed written twice from the same lineage;
-    the run fails when no row is accepted.
+    One pass over the feed: the checked rows are written once, partitioned by
+    the accepted flag, so accepted/ and quarantine/ are separate folders and
+    each side is read back by partition pruning.  The run fails when no row is
+    accepted.
     """
     spark = raw.sparkSession
     checked = validation.validate_reports(raw)
-    write_stage(checked.where(F.col("accepted")).drop("accepted", "reason"), f"{run_dir}/accepted")
-    write_stage(checked.where(~F.col("accepted")).drop("accepted"), f"{run_dir}/quarantine")
-    accepted = read_stage(spark, f"{run_dir}/accepted")
+    write_stage(checked, f"{run_dir}/validated", partitionBy="accepted")
+    accepted, quarantined = read_validated(spark, run_dir)
     if accepted.isEmpty():
         raise CheckFailed("no report passed validation; the accepted table would be empty")
-    return accepted, read_stage(spark, f"{run_dir}/quarantine")
+    return accepted, quarantined
+
+
+def read_validated(spark: SparkSession, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted and quarantined sides of a stored validation, by partition pruning."""
+    schema = T.StructType(S.REPORTS_SCHEMA.fields + [T.StructField("reason", T.StringType()),
+                                                    T.StructField("accepted", T.BooleanType())])
+    validated = read_stage(spark, f"{run_dir}/validated", schema=schema)
+    return (validated.where(F.col("accepted")).drop("accepted", "reason"),
+            validated.where(~F.col("accepted")).drop("accepted"))
 
 
 def merge_and_store(accepted: DataFrame, run_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cumulus import schema as S
 from cumulus.operators import (advanced, audits, entities, merge, panel, trends, validation)
 from cumulus.plans import jobs
-from cumulus.plans.storage import new_run_dir, read_stage
+from cumulus.plans.storage import (input_fingerprint, is_complete, list_complete, new_run_dir,
+                                    read_stage, shared_root)
 from cumulus.sources import lines as line_parser
 from cumulus.sources import tables
 
@@ -29,21 +30,58 @@ def _raw(spark, folder):
 
 
 def _accepted(spark, folder):
-    return validation.accepted_reports(_raw(spark, folder))
+    return _stored(spark, folder).accepted
 
 
 def _current(spark, folder):
-    return merge.current_reports(_accepted(spark, folder))
+    return _stored(spark, folder).current
 
 
 def _clean(spark, folder):
-    return panel.clean_panel(_current(spark, folder))
+    return _stored(spark, folder).clean
 
 
 def _deltas(spark, folder):
     return panel.daily_deltas(_current(spark, folder))
 
 
+_STORED: dict[str, jobs.CleanTables] = {}
+
+
+def _stored(spark: SparkSession, folder: str) -> jobs.CleanTables:
+    """Validated, merged and clean tables for this input, stored once and reused.
+
+    The clean panel is materialized the way a data team serves it: built once
+    into the shared folder, then read by every analysis.  Tables are keyed by
+    a fingerprint of the input files, so a changed input gets new tables; a
+    complete earlier build for the same input is read back instead of redone.
+    """
+    fp = input_fingerprint(spark, [tables.table_path(folder, "locality_reports")])
+    key = f"{spark.sparkContext.applicationId}:{fp}"
+    if key not in _STORED:
+        base = f"{shared_root(spark)}/cumulus/panel-{fp}"
+        done = [d for d in list_complete(spark, base) if is_complete(spark, f"{d}/clean_panel")]
+        if done:
+            run = done[-1]
+            _STORED[key] = jobs.CleanTables(
+                *jobs.read_validated(spark, run),
+                read_stage(spark, f"{run}/current"), read_stage(spark, f"{run}/clean_panel"))
+        else:
+            run = f"{base}/{new_run_dir(spark, label='build').rsplit('/', 1)[-1]}"
+            built = jobs.build_clean_tables(_raw(spark, folder), run)
+            # The run folder itself is marked complete last, after all its tables.
+            _mark_complete(spark, run)
+            _STORED[key] = built
+    return _STORED[key]
+
+
+def _mark_complete(spark: SparkSession, run: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(run + "/_SUCCESS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(path, False).close()
+
+
 def _localities(spark, folder):
     return tables.read_localities(spark, folder)
 
@@ -99,8 +137,7 @@ def orphan_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
-    current = _current(spark, folder)
-    return audits.reconcile_rows(current, panel.clean_panel(current))
+    return audits.reconcile_rows(_current(spark, folder), _clean(spark, folder))
 
 
 # ---------------------------------------------------------------- clean-panel audits

@@ -59,12 +59,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet", resume: bool = True,
-                **options) -> None:
+                partitionBy: str | None = None, **options) -> None:
     """Write one stage output; skip it if a resumed run already completed it."""
     spark = df.sparkSession
     if resume and is_complete(spark, path):
         return
     writer = df.write.mode("overwrite").format(fmt)
+    if partitionBy:
+        writer = writer.partitionBy(partitionBy)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save(path)
@@ -77,3 +79,37 @@ def read_stage(spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)
+
+
+def list_complete(spark: SparkSession, folder: str) -> list[str]:
+    """Complete tables directly under `folder`, oldest name first."""
+    p, fs = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        if st.isDirectory():
+            child = str(st.getPath().toString())
+            if is_complete(spark, child):
+                out.append(child)
+    return sorted(out)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the input files' names, sizes and modification times.
+
+    Cheap (a metadata listing); a changed or replaced input gives a new value,
+    so tables stored for an older input are never read for a newer one.
+    """
+    import hashlib
+
+    h = hashlib.sha1()
+    for path in paths:
+        p, fs = _fs_path(spark, path)
+        h.update(path.encode())
+        if not fs.exists(p):
+            h.update(b"missing")
+            continue
+        for st in sorted(fs.listStatus(p), key=lambda s: str(s.getPath().toString())):
+            h.update(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
