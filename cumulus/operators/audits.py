@@ -187,3 +187,21 @@ def locality_last_report(clean: DataFrame) -> DataFrame:
         F.datediff(newest, F.col("last.report_date")).cast("int").alias("days_behind"))
 
 
+
+
+def locality_reporting_latency(raw: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Per locality: how fast its reports arrive, to find slow relays.
+
+    Over all dated rows, repeats included: n_reports, n_same_day (delay 0),
+    n_late (delay above two days), max_delay_days and late_pct, the late
+    share in percent with 2 decimals.  Delay is the UTC arrival date minus
+    the report date, in days.
+    """
+    delay = F.datediff(utc_date(S.RECEIVED), F.col(S.DATE))
+    g = (raw.where(F.col(S.DATE).isNotNull()).select(S.KEY, delay.alias("d"))
+         .groupBy(S.KEY).agg(
+             F.count(F.lit(1)).alias("n_reports"),
+             F.count_if(F.col("d") == 0).alias("n_same_day"),
+             F.count_if(F.col("d") > late_after_days).alias("n_late"),
+             F.max("d").cast("int").alias("max_delay_days")))
+    return g.withColumn("late_pct", exact_ratio("n_late", "n_reports", 100, 2))

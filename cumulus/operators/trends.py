@@ -193,3 +193,23 @@ def region_ranking(clean: DataFrame) -> DataFrame:
     """Regions by their summed daily values over the whole period."""
     return clean.groupBy(S.REGION).agg(
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+
+
+def region_weekly_growth(clean: DataFrame) -> DataFrame:
+    """Week-over-week growth of regional new cases, to follow waves per region.
+
+    Weeks are ISO weeks with their ISO week-numbering year.  One row per
+    (region, week_year, iso_week) present: new_cases, new_deaths (sums),
+    previous_week_cases (the region's preceding present week) and growth_pct
+    = (new_cases - previous) x 100 / previous, exact, 2 decimals, null when
+    the previous week is missing or 0.  A region's partition holds one row per
+    week, bounded by the calendar.
+    """
+    weekly = (clean.select(S.REGION, iso_week_year(S.DATE).alias("week_year"),
+                           F.weekofyear(S.DATE).cast("int").alias("iso_week"), "new_cases", "new_deaths")
+              .groupBy(S.REGION, "week_year", "iso_week")
+              .agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")))
+    prev = F.lag("new_cases").over(Window.partitionBy(S.REGION).orderBy("week_year", "iso_week"))
+    out = weekly.withColumn("previous_week_cases", prev)
+    growth = exact_ratio(F.col("new_cases") - F.col("previous_week_cases"), F.col("previous_week_cases"), 100, 2)
+    return out.withColumn("growth_pct", growth)

@@ -562,7 +562,36 @@ UNION ALL SELECT 'correction_log', (SELECT count(*) FROM corrections)
 UNION ALL SELECT 'daily_deltas', (SELECT count(*) FROM current_reports)
 """)
 
+LOCALITY_REPORTING_LATENCY = f"""
+WITH d AS (
+  SELECT locality_id,
+    CAST(floor(epoch_us(received_at) / 86400000000) AS BIGINT)
+      - CAST(date_diff('day', DATE '1970-01-01', report_date) AS BIGINT) AS delay_days
+  FROM locality_reports WHERE report_date IS NOT NULL
+), g AS (
+  SELECT locality_id, count(*) AS n_reports, count(*) FILTER (WHERE delay_days = 0) AS n_same_day,
+    count(*) FILTER (WHERE delay_days > 2) AS n_late, CAST(max(delay_days) AS INTEGER) AS max_delay_days
+  FROM d GROUP BY locality_id
+)
+SELECT *, {_ratio('n_late', 'n_reports', 100, 2)} AS late_pct FROM g
+"""
+
+REGION_WEEKLY_GROWTH = _with(CLEAN, f"""
+, w AS (
+  SELECT region, yearweek(report_date) // 100 AS week_year, weekofyear(report_date) AS iso_week,
+    sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths
+  FROM clean GROUP BY 1, 2, 3
+), g AS (
+  SELECT *, lag(new_cases) OVER (PARTITION BY region ORDER BY week_year, iso_week) AS previous_week_cases FROM w
+)
+SELECT region, CAST(week_year AS INTEGER) AS week_year, iso_week, new_cases, new_deaths, previous_week_cases,
+  {_ratio('new_cases - previous_week_cases', 'previous_week_cases', 100, 2)} AS growth_pct
+FROM g
+""")
+
 BY_QUERY = {
+    "locality_reporting_latency": LOCALITY_REPORTING_LATENCY,
+    "region_weekly_growth": REGION_WEEKLY_GROWTH,
     "feed_profile": FEED_PROFILE,
     "missing_counts": MISSING_COUNTS,
     "duplicate_keys": DUPLICATE_KEYS,

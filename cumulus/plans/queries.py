@@ -112,6 +112,10 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_arrivals(_raw(spark, folder))
 
 
+def locality_reporting_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.locality_reporting_latency(_raw(spark, folder))
+
+
 def restatement_audit(spark: SparkSession, folder: str) -> DataFrame:
     return merge.restatement_audit(_accepted(spark, folder))
 
@@ -228,6 +232,10 @@ def smoothed_peak(spark: SparkSession, folder: str) -> DataFrame:
     return trends.smoothed_peak(_clean(spark, folder), measure="new_deaths")
 
 
+def region_weekly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.region_weekly_growth(_clean(spark, folder))
+
+
 def region_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return trends.region_ranking(_clean(spark, folder))
 
