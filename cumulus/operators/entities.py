@@ -162,9 +162,20 @@ def locality_max_totals(clean: DataFrame) -> DataFrame:
     return clean.groupBy(S.KEY).agg(F.max(S.CASES).alias("total_cases"))
 
 
-def locality_growth(clean: DataFrame) -> DataFrame:
-    """Growth from each locality's least to its greatest running case total."""
-    g = clean.groupBy(S.KEY).agg(F.min(S.CASES).alias("start_cases"), F.max(S.CASES).alias("end_cases"))
+def locality_growth(clean: DataFrame, base: str = "min") -> DataFrame:
+    """Growth from each locality's least to its greatest running case total.
+
+    base="min" starts from the least total, so any locality that ever
+    reported 0 has no growth; base="first_positive" starts from the earliest
+    positive total in date order.
+    """
+    if base == "min":
+        start = F.min(S.CASES)
+    elif base == "first_positive":
+        start = F.min_by(S.CASES, F.when(F.col(S.CASES) > 0, F.col(S.DATE)))
+    else:
+        raise ValueError(f"base must be 'min' or 'first_positive', not {base!r}")
+    g = clean.groupBy(S.KEY).agg(start.alias("start_cases"), F.max(S.CASES).alias("end_cases"))
     return g.withColumn("growth_pct", exact_ratio(F.col("end_cases") - F.col("start_cases"),
                                                   F.col("start_cases"), 100, 2))
 

@@ -155,7 +155,7 @@ def export_tables(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parq
     out = None
     for name, df in datasets.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        opts = {"header": "true"} if fmt == "csv" else {}
+        opts = dict(S.CSV_EXACT_OPTIONS) if fmt == "csv" else {}
         write_stage(df, path, fmt=fmt, **opts)
         back = read_stage(df.sparkSession, path, schema=df.schema if fmt == "csv" else None,
                           fmt=fmt, **opts)

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus import schema as S
-from cumulus.operators import (advanced, audits, entities, merge, panel, trends, validation)
+from cumulus.operators import advanced, audits, entities, merge, panel, trends
 from cumulus.plans import jobs
-from cumulus.plans.storage import (input_fingerprint, is_complete, list_complete, new_run_dir,
+from cumulus.plans.storage import (input_fingerprint, is_complete, list_complete, mark_complete, new_run_dir,
                                     read_stage, shared_root)
-from cumulus.sources import lines as line_parser
 from cumulus.sources import tables
 
 
@@ -52,34 +51,36 @@ def _stored(spark: SparkSession, folder: str) -> jobs.CleanTables:
     """Validated, merged and clean tables for this input, stored once and reused.
 
     The clean panel is materialized the way a data team serves it: built once
-    into the shared folder, then read by every analysis.  Tables are keyed by
-    a fingerprint of the input files, so a changed input gets new tables; a
-    complete earlier build for the same input is read back instead of redone.
+    into the shared folder, then read by every analysis.  Builds are keyed by
+    a fingerprint of the input files, so a changed input gets new tables; the
+    latest complete build for the same input is read back instead of redone.
     """
     fp = input_fingerprint(spark, [tables.table_path(folder, "locality_reports")])
     key = f"{spark.sparkContext.applicationId}:{fp}"
     if key not in _STORED:
-        base = f"{shared_root(spark)}/cumulus/panel-{fp}"
-        done = [d for d in list_complete(spark, base) if is_complete(spark, f"{d}/clean_panel")]
+        done = [d for d in list_complete(spark, _builds_dir(spark, fp)) if is_complete(spark, f"{d}/clean_panel")]
         if done:
             run = done[-1]
             _STORED[key] = jobs.CleanTables(
                 *jobs.read_validated(spark, run),
                 read_stage(spark, f"{run}/current"), read_stage(spark, f"{run}/clean_panel"))
         else:
-            run = f"{base}/{new_run_dir(spark, label='build').rsplit('/', 1)[-1]}"
-            built = jobs.build_clean_tables(_raw(spark, folder), run)
-            # The run folder itself is marked complete last, after all its tables.
-            _mark_complete(spark, run)
-            _STORED[key] = built
+            _STORED[key] = _build(spark, folder, fp)
     return _STORED[key]
 
 
-def _mark_complete(spark: SparkSession, run: str) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(run + "/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(path, False).close()
+def _builds_dir(spark: SparkSession, fp: str) -> str:
+    return f"{shared_root(spark)}/cumulus/panel-{fp}"
+
+
+def _build(spark: SparkSession, folder: str, fp: str) -> jobs.CleanTables:
+    """Run the cleaning job into a new build folder and mark the build complete."""
+    run = f"{_builds_dir(spark, fp)}/{new_run_dir(spark, label='build').rsplit('/', 1)[-1]}"
+    built = jobs.build_clean_tables(_raw(spark, folder), run)
+    # The build folder is marked complete last, after all its tables.
+    mark_complete(spark, run)
+    _STORED[f"{spark.sparkContext.applicationId}:{fp}"] = built
+    return built
 
 
 def _localities(spark, folder):
@@ -358,9 +359,13 @@ def current_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_clean_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole cleaning job; returns the stored clean panel."""
-    run = new_run_dir(spark, label="clean")
-    return jobs.build_clean_tables(_raw(spark, folder), run).clean
+    """Whole cleaning job; returns the stored clean panel.
+
+    Every run builds anew; its tables replace the previous build for this
+    input as the ones later analyses read.
+    """
+    fp = input_fingerprint(spark, [tables.table_path(folder, "locality_reports")])
+    return _build(spark, folder, fp).clean
 
 
 def load_population(spark: SparkSession, folder: str) -> DataFrame:

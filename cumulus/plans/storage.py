@@ -46,7 +46,8 @@ def new_run_dir(spark: SparkSession, base: str | None = None, label: str = "run"
     return f"{shared_root(spark, base)}/cumulus/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """Hadoop path and file system for `path` (any scheme the cluster supports)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -54,7 +55,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table was fully written at `path` (Spark's _SUCCESS marker)."""
-    p, fs = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+    p, fs = fs_path(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(p))
 
 
@@ -83,7 +84,7 @@ def read_stage(spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
 
 def list_complete(spark: SparkSession, folder: str) -> list[str]:
     """Complete tables directly under `folder`, oldest name first."""
-    p, fs = _fs_path(spark, folder)
+    p, fs = fs_path(spark, folder)
     if not fs.exists(p):
         return []
     out = []
@@ -105,7 +106,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
     h = hashlib.sha1()
     for path in paths:
-        p, fs = _fs_path(spark, path)
+        p, fs = fs_path(spark, path)
         h.update(path.encode())
         if not fs.exists(p):
             h.update(b"missing")
@@ -113,3 +114,15 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for st in sorted(fs.listStatus(p), key=lambda s: str(s.getPath().toString())):
             h.update(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}".encode())
     return h.hexdigest()[:16]
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder of tables complete, after everything in it was written."""
+    p, fs = fs_path(spark, folder.rstrip("/") + "/_SUCCESS")
+    fs.create(p, False).close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Fully qualified form of a folder path, ending in a slash."""
+    p, fs = fs_path(spark, path)
+    return str(fs.makeQualified(p).toString()).rstrip("/") + "/"

@@ -56,3 +56,15 @@ TIER_BOUNDS = (3_000_000, 10_000_000)
 
 # A daily case count above this is routed to manual checking.
 SPIKE_THRESHOLD = 50_000
+
+# CSV exports keep timestamps to the microsecond (Spark's default stops at milliseconds).
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# CSV options that make an export read back exactly: a header, microsecond
+# timestamps, and text kept with its surrounding spaces (the writer trims by default).
+CSV_EXACT_OPTIONS = {
+    "header": "true",
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}

@@ -35,3 +35,24 @@ def read_state_population(spark: SparkSession, folder: str) -> DataFrame:
 def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded CSV files as text lines: file name, line number and text."""
     return spark.read.schema(S.REPORT_LINES_SCHEMA).parquet(table_path(folder, "report_lines"))
+
+
+def read_reports_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Load a CSV export of the report feed with the typed schema and a header.
+
+    Columns are read by name from the header with the feed's explicit schema
+    (cases as decimal(20,1), so `12.0` stays a number).  With strict=True a
+    malformed row stops the read, and a missing required value (report date,
+    region, state, cases, deaths) fails the load; with strict=False malformed
+    values become nulls, for validate_reports to quarantine.
+    """
+    reader = (spark.read.schema(S.REPORTS_SCHEMA).options(**S.CSV_EXACT_OPTIONS)
+              .option("enforceSchema", "false").option("mode", "FAILFAST" if strict else "PERMISSIVE"))
+    df = reader.csv(path)
+    if strict:
+        from cumulus.operators.audits import missing_counts
+
+        counts = missing_counts(df).first().asDict()
+        if any(counts.values()):
+            raise ValueError(f"required values missing in {path}: {counts}")
+    return df

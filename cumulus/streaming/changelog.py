@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus import schema as S
-from cumulus.plans.storage import _fs_path
+from cumulus.plans.storage import fs_path
 
 BUCKET = "bucket"
 BATCH = "batch_id"
@@ -41,7 +41,7 @@ class Changelog:
         return T.StructType(self.schema.fields + extra + [T.StructField(BATCH, T.LongType())])
 
     def exists(self, spark: SparkSession) -> bool:
-        p, fs = _fs_path(spark, self.path)
+        p, fs = fs_path(spark, self.path)
         return bool(fs.exists(p))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

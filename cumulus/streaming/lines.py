@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cumulus.plans.storage import _fs_path
+from cumulus.plans.storage import fs_path, qualified
 from cumulus.sources import lines as line_parser
 from cumulus.streaming.changelog import BATCH
 
@@ -26,13 +26,6 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(p).toString()).rstrip("/") + "/"
-
-
 def read_line_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed CSV files as (file_name, line_no, line); file_name is relative to `landing`."""
     prefix = qualified(spark, landing)
@@ -53,7 +46,7 @@ def _ingest_batch(root: str, lines: DataFrame, batch_id: int) -> None:
     seen_path = f"{root}/ingested_files"
     seen_schema = T.StructType([T.StructField("file_name", T.StringType()),
                                 T.StructField(BATCH, T.LongType())])
-    p, fs = _fs_path(spark, seen_path)
+    p, fs = fs_path(spark, seen_path)
     if fs.exists(p):
         seen = spark.read.schema(seen_schema).parquet(seen_path).where(F.col(BATCH) < batch_id)
     else:

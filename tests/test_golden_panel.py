@@ -137,3 +137,11 @@ def test_population_tiers_boundaries(clean, pop):
     assert tiers == {"large": 1, "medium": 1, "small": 2}
     small = sorted(r["state"] for r in entities.small_state_rates(clean, pop).collect())
     assert small == ["CC", "DD"]
+
+
+def test_growth_from_first_positive(clean):
+    got = {r["locality_id"]: (r["start_cases"], r["growth_pct"])
+           for r in entities.locality_growth(clean, base="first_positive").collect()}
+    assert got[2] == (Decimal("5.0"), 900.0)   # BB starts at 0, first positive is 5, max 50
+    assert got[1][1] == 1000410.0
+    assert got[4] == (None, None)              # DD never reports a positive total
