@@ -7,6 +7,8 @@ keyed by locality).  Replaying a batch after a failure rewrites exactly that
 batch's partition, so a batch is applied once however often it runs.  The
 served table is the latest version of every key: an aggregate with partial
 combining, pruned to the touched buckets when a batch needs only some keys.
+Every so many batches the latest versions are compacted into a snapshot, and
+reads start from the newest snapshot plus the batches after it.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus import schema as S
-from cumulus.plans.storage import fs_path
+from cumulus.plans.storage import fs_path, is_complete, list_complete
 
 BUCKET = "bucket"
 BATCH = "batch_id"
@@ -52,18 +54,59 @@ class Changelog:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path))
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _snapshot_before(self, spark: SparkSession, before_batch: int | None) -> int | None:
+        """Newest complete snapshot usable for reads before `before_batch`."""
+        found = []
+        for folder in list_complete(spark, self.snapshots_path):
+            upto = int(folder.rstrip("/").rsplit("upto=", 1)[-1])
+            if before_batch is None or upto < before_batch:
+                found.append(upto)
+        return max(found) if found else None
+
+    def _read(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(self._full_schema()).parquet(path)
+
     def versions(self, spark: SparkSession, buckets: list[int] | None = None,
                  before_batch: int | None = None) -> DataFrame:
-        """Stored versions, pruned to `buckets` and to batches before `before_batch`."""
+        """Stored versions, pruned to `buckets` and to batches before `before_batch`.
+
+        Reads the newest compacted snapshot and only the batches after it.
+        """
         if not self.exists(spark):
             return spark.createDataFrame([], self._full_schema())
-        df = spark.read.schema(self._full_schema()).parquet(self.path)
+        df = self._read(spark, self.path)
+        upto = self._snapshot_before(spark, before_batch)
+        if upto is not None:
+            df = (self._read(spark, f"{self.snapshots_path}/upto={upto}")
+                  .unionByName(df.where(F.col(BATCH) > upto)))
         if buckets is not None and self.bucketed:
             df = df.where(F.col(BUCKET).isin(buckets))
         if before_batch is not None:
             df = df.where(F.col(BATCH) < before_batch)
         return df
 
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the latest version of every key up to batch `upto` as a snapshot.
+
+        Later reads start from the snapshot instead of every older batch.  A
+        compaction that stopped halfway is redone; a finished one is kept.
+        """
+        target = f"{self.snapshots_path}/upto={upto}"
+        if is_complete(spark, target):
+            return
+        newest = self.versions(spark, before_batch=upto + 1)
+        order = F.struct(F.col(BATCH), *[F.col(c) for c in newest.columns if c not in self.keys + [BATCH]])
+        rows = newest.groupBy(*self.keys).agg(F.max(order).alias("_v")).select(
+            *self.keys, *[F.col(f"_v.{c}").alias(c) for c in newest.columns if c not in self.keys])
+        writer = rows.select(*newest.columns).write.mode("overwrite")
+        if self.bucketed:
+            writer = writer.partitionBy(BUCKET)
+        writer.parquet(target)
+
     def latest(self, spark: SparkSession, buckets: list[int] | None = None,
                before_batch: int | None = None) -> DataFrame:
         """The newest version of every key, without the bookkeeping columns.

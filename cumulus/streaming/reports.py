@@ -63,6 +63,7 @@ class ReportTables:
     """Locations of the tables the report stream maintains."""
     root: str
     buckets: int = 64
+    compact_every: int = 50
 
     @property
     def current(self) -> Changelog:
@@ -139,6 +140,9 @@ def _apply_batch(tables: ReportTables, updates: DataFrame, batch_id: int) -> Non
     _stage_national(tables, new_clean, old_clean, batch_id, stage)
     tables.current.append(changed, batch_id)
     tables.clean.append(new_clean, batch_id)
+    if batch_id > 0 and batch_id % tables.compact_every == 0:
+        for log in (tables.current, tables.clean, tables.national):
+            log.compact(spark, batch_id)
 
 
 def _stage_national(tables: ReportTables, new_clean: DataFrame, old_clean: DataFrame, batch_id: int,
