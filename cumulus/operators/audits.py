@@ -205,3 +205,26 @@ def locality_reporting_latency(raw: DataFrame, late_after_days: int = 2) -> Data
              F.count_if(F.col("d") > late_after_days).alias("n_late"),
              F.max("d").cast("int").alias("max_delay_days")))
     return g.withColumn("late_pct", exact_ratio("n_late", "n_reports", 100, 2))
+
+
+def locality_delay_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per locality: approximate median and 90th percentile arrival delay in hours.
+
+    Delay is the time from the end of the report day (midnight UTC after
+    report_date) to received_at, so a report sent on its own day has a
+    negative delay.  Over all dated rows with an arrival time, repeats
+    included.  The percentiles come from a quantile sketch whose state per
+    locality is bounded by `accuracy`, so a locality holding a large share of
+    the feed never materializes its delays in one buffer; the rank error is at
+    most n_reports / accuracy.  Columns: locality_id, n_reports,
+    median_delay_hours, p90_delay_hours, max_delay_hours.
+    """
+    day_end_us = (F.unix_date(F.col(S.DATE)).cast("long") + 1) * F.lit(86_400_000_000)
+    delay = (F.unix_micros(F.col(S.RECEIVED)) - day_end_us) / F.lit(3_600_000_000.0)
+    q = F.percentile_approx(F.col("h"), [0.5, 0.9], accuracy)
+    g = (raw.where(F.col(S.DATE).isNotNull() & F.col(S.RECEIVED).isNotNull())
+         .select(S.KEY, delay.alias("h"))
+         .groupBy(S.KEY).agg(F.count(F.lit(1)).alias("n_reports"), q.alias("q"),
+                             F.max("h").alias("max_delay_hours")))
+    return g.select(S.KEY, "n_reports", F.col("q")[0].alias("median_delay_hours"),
+                    F.col("q")[1].alias("p90_delay_hours"), "max_delay_hours")

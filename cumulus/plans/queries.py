@@ -117,6 +117,10 @@ def locality_reporting_latency(spark: SparkSession, folder: str) -> DataFrame:
     return audits.locality_reporting_latency(_raw(spark, folder))
 
 
+def locality_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.locality_delay_quantiles(_raw(spark, folder))
+
+
 def restatement_audit(spark: SparkSession, folder: str) -> DataFrame:
     return merge.restatement_audit(_accepted(spark, folder))
 
