@@ -100,14 +100,17 @@ def load_dimensions(state_population: DataFrame, localities: DataFrame, run_dir:
 
 
 def ingest_lines_and_store(lines: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Type the uploaded lines; accepted rows and rejected lines go to separate tables."""
+    """Type the uploaded lines; accepted rows and rejected lines go to separate tables.
+
+    One parse, written once partitioned by the accepted flag: accepted/ is the
+    typed table and the rejected side, with raw text and reason, is the
+    quarantine.  Returns the parsed rows and the quarantine.
+    """
     spark = lines.sparkSession
-    parsed = line_parser.parse_report_lines(lines)
-    write_stage(parsed, f"{run_dir}/lines_parsed")
-    stored = read_stage(spark, f"{run_dir}/lines_parsed")
-    write_stage(stored.where(F.col("accepted")).drop("accepted"), f"{run_dir}/lines_accepted")
-    write_stage(line_parser.rejected_lines(lines), f"{run_dir}/lines_quarantine")
-    return stored, read_stage(spark, f"{run_dir}/lines_quarantine")
+    checked = line_parser.check_lines(line_parser.distinct_lines(lines))
+    write_stage(checked, f"{run_dir}/lines_checked", partitionBy="accepted")
+    stored = read_stage(spark, f"{run_dir}/lines_checked", schema=checked.schema)
+    return stored.select(*line_parser.PARSED_COLUMNS), line_parser.quarantine(stored)
 
 
 def serving_datasets(clean: DataFrame, localities: DataFrame,

@@ -3,10 +3,11 @@
 The file source lists new files under the landing folder; each file arrives
 whole (binaryFile), is split into numbered lines and parsed with the same
 expressions as the batch ingestion.  Each micro-batch appends accepted rows
-to the typed table and rejected lines to the quarantine table under its own
-batch_id partition, and records the file names it ingested; a file whose
-name was already ingested is skipped, so a redelivered file is never
-ingested twice and a restart resumes from the stream checkpoint.
+to the typed table and rejected lines (raw text and reason) to the
+quarantine table under its own batch_id partition, and records the file
+names it ingested; a file whose name was already ingested is skipped, so a
+redelivered file is never ingested twice and a restart resumes from the
+stream checkpoint.
 """
 
 from __future__ import annotations
@@ -52,18 +53,17 @@ def _ingest_batch(root: str, lines: DataFrame, batch_id: int) -> None:
     else:
         seen = spark.createDataFrame([], seen_schema)
     fresh = lines.join(seen.select("file_name"), "file_name", "left_anti")
-    parsed = line_parser.parse_lines(fresh)
+    checked = line_parser.check_lines(fresh)
     stage = f"{root}/_staging/{BATCH}={batch_id}"
-    parsed.write.mode("overwrite").parquet(stage)
-    parsed = spark.read.schema(parsed.schema).parquet(stage)
+    checked.write.mode("overwrite").parquet(stage)
+    checked = spark.read.schema(checked.schema).parquet(stage)
 
     def put(df: DataFrame, name: str) -> None:
         (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(f"{root}/{name}"))
 
-    put(parsed.where("accepted").drop("accepted"), "accepted")
-    rejected = parsed.where(~F.col("accepted")).select("file_name", "line_no")
-    put(fresh.join(rejected, ["file_name", "line_no"], "left_semi"), "quarantine")
+    put(line_parser.accepted_lines(checked.select(*line_parser.PARSED_COLUMNS)), "accepted")
+    put(line_parser.quarantine(checked), "quarantine")
     put(fresh.select("file_name").distinct(), "ingested_files")
 
 
