@@ -46,12 +46,22 @@ def current_reports(accepted: DataFrame) -> DataFrame:
 
 
 def restatement_audit(accepted: DataFrame) -> DataFrame:
-    """Locality-days sent again with different totals, first and last version side by side."""
-    pair = F.struct(S.CASES, S.DEATHS)
-    grouped = accepted.groupBy(S.KEY, S.DATE).agg(
-        F.count_distinct(pair).alias("n_versions"),
-        F.min(F.struct(S.RECEIVED, S.CASES, S.DEATHS)).alias("first"),
-        F.max(F.struct(S.RECEIVED, S.CASES, S.DEATHS)).alias("last"),
+    """Locality-days sent again with different totals, first and last version side by side.
+
+    First and last order the versions by (received_at, cases, deaths), a
+    missing arrival time first.  The first aggregation, per distinct
+    (cases, deaths) pair, has only numeric buffers, so it hashes map-side and
+    folds repeats before the shuffle; the ordered pick per key then runs on
+    the shuffled pairs.
+    """
+    pairs = accepted.groupBy(S.KEY, S.DATE, S.CASES, S.DEATHS).agg(
+        F.min(S.RECEIVED).alias("_lo"), F.max(S.RECEIVED).alias("_hi"),
+        F.max(F.col(S.RECEIVED).isNull().cast("int")).alias("_any_null"))
+    lo = F.when(F.col("_any_null") == 1, F.lit(None)).otherwise(F.col("_lo"))
+    grouped = pairs.groupBy(S.KEY, S.DATE).agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min(F.struct(lo.alias(S.RECEIVED), S.CASES, S.DEATHS)).alias("first"),
+        F.max(F.struct(F.col("_hi").alias(S.RECEIVED), S.CASES, S.DEATHS)).alias("last"),
     )
     return grouped.where(F.col("n_versions") >= 2).select(
         S.KEY, S.DATE, "n_versions",
