@@ -37,3 +37,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(report_date), EqualTo(report_date,2021-01-01)]" in plan
     m = re.search(r"ReadSchema: struct<([^>]*)>", plan)
     assert m and "deaths" not in m.group(1) and "received_at" not in m.group(1)
+
+
+def test_delay_quantiles_combine_map_side(spark, sf001):
+    from cumulus.operators import audits
+
+    plan = physical(audits.locality_delay_quantiles(tables.read_reports(spark, sf001)))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    # The quantile sketch is merged partially before the one shuffle by locality.
+    assert len(re.findall(r"Exchange hashpartitioning\(locality_id", plan)) == 1
+    assert len(re.findall(r"ObjectHashAggregate", plan)) == 2
