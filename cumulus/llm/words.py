@@ -14,13 +14,13 @@ import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part has about `most` bytes of text, but one row at least."""
-    offsets = _layout(batch.column(column))[1]
+    offsets = layout(batch.column(column))[1]
     start = 0
     while start < batch.num_rows:
         end = int(np.searchsorted(offsets, offsets[start] + most, side="right")) - 1
@@ -29,10 +29,10 @@ def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[
         start = end
 
 
-def _layout(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def layout(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts (with the end of the last)."""
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null(b"" if pa.types.is_binary(texts.type) else "")
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -65,8 +65,8 @@ class Words:
     """The words of a slice: `starts` and `ends` in `data`, and `first`, the index of each text's first word."""
 
     def __init__(self, texts: pa.Array):
-        self.data, self.offsets = _layout(texts)
-        word = ~_SPACE[self.data]
+        self.data, self.offsets = layout(texts)
+        word = ~SPACE[self.data]
         before, after = np.zeros_like(word), np.zeros_like(word)
         before[1:], after[:-1] = word[:-1], word[1:]
         edges = self.offsets[(self.offsets > 0) & (self.offsets < len(word))]
