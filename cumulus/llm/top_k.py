@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, through distributed score histograms.
 
-All candidates are scored against all queries, block against block.  Instead of
-sorting the scores, each round counts them in bins.  The counts of all blocks add up
-to one histogram per query, which shows the bin that holds its k-th best score; the
-next round splits that bin, until bins are single scores.  Then one last pass keeps
-the scores that reach the k-th, and ties go to the smaller id.
+Queries are taken in blocks of bounded size, and every block is scored against all candidates where they lie.
+Instead of sorting scores, each round counts them in bins.  The counts of all tasks add up to one
+histogram per query, which shows the bin that holds its k-th best score; the next round
+splits that bin, until bins are single scores.  A last pass keeps the scores that reach the
+k-th, and ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -32,111 +32,96 @@ def whole_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector"))
 
 
-def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows grouped into blocks of about `size`, one row each, among vectors of one length."""
-    counts = rows.groupBy("dim").agg(F.ceil(F.count("id") / size).alias("blocks"))
-    return (rows.join(F.broadcast(counts), "dim")
-            .groupBy("dim", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias(name))
-            .agg(F.collect_list("id").alias(f"{name}_ids"), F.flatten(F.collect_list("vector")).alias(f"{name}_vectors")))
-
-
-def _scores(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, candidate ids and their exact integer scores for one pair of blocks."""
-    ids, others = np.asarray(row.ask_ids), np.asarray(row.offer_ids)
-    x = np.asarray(row.ask_vectors, np.int64).reshape(len(ids), -1)
-    y = np.asarray(row.offer_vectors, np.int64).reshape(len(others), -1)
-    bound = float(np.abs(x).max()) * float(np.abs(y).max()) * x.shape[1]
-    if bound >= 2**63:
-        raise OverflowError("inner products do not fit 64-bit integers; scale the vectors down")
-    exact = bound < 2**53
-    return ids, others, (x.astype(float) @ y.T.astype(float)).astype(np.int64) if exact else x @ y.T
-
-
-def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, query_block: int = 256,
-          candidate_block: int = 4096) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, query_block: int = 4096) -> DataFrame:
     """(query_id, rank, id, score): each query's k best candidates other than itself, ties to the smaller id.
 
-    Both tables come from `whole_vectors`.  A query with fewer than k candidates of its length
-    gets all of them.  Ids are expected to be unique.
+    Both tables come from `whole_vectors`; vectors of different lengths are not compared.  A query with fewer
+    than k candidates gets all of them.  Ids should be unique.  Candidates never move: a block of queries, `query_block`
+    vectors of one length, is sent to them, and what comes back per task is at most k bins or scores for each query.
     """
-    scratch = Scratch(candidates.sparkSession, "top-k")
-    asks = _blocks(queries.withColumn("dim", F.size("vector")), query_block, "ask")
-    offers = _blocks(candidates.withColumn("dim", F.size("vector")), candidate_block, "offer")
-    counted = offers.join(F.broadcast(asks.groupBy("dim").agg(F.max("ask").alias("last"))), "dim")
-    pairs = scratch.store(
-        counted.withColumn("ask", F.explode(F.sequence(F.lit(0), "last"))).select("dim", "ask", "offer", "offer_ids", "offer_vectors")
-        .join(asks, ["dim", "ask"]).repartition("dim", "ask", "offer"))
-    # Every score lies within the product of the largest components, so that the first bins cover all.
-    reach = pairs.agg(F.max(F.size("ask_vectors") / F.size("ask_ids")
-                            * F.array_max(F.transform("ask_vectors", F.abs)).cast("double")
-                            * F.array_max(F.transform("offer_vectors", F.abs)).cast("double"))).first()[0]
-    if reach is None:
-        return candidates.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
+    spark = candidates.sparkSession
+    scratch = Scratch(spark, "top-k")
+    found = None
+    sized = scratch.store(candidates.select("id", "vector", F.size("vector").alias("dim")))
+    reach = {r["dim"]: r["most"] for r in sized.groupBy("dim").agg(F.max(F.array_max(F.transform("vector", F.abs))).alias("most")).collect()}
+    asks = queries.select("id", "vector", F.size("vector").alias("dim"))
+    numbers = asks.groupBy("dim").agg(F.ceil(F.count(F.lit(1)) / query_block).cast("int").alias("blocks"))
+    asks = scratch.store(asks.join(F.broadcast(numbers), "dim").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
+    for dim, blocks in sorted((r["dim"], r["blocks"]) for r in numbers.collect()):
+        for block in range(blocks) if dim in reach else []:
+            some = asks.where((F.col("dim") == dim) & (F.col("block") == block)).select("id", "vector").toPandas()
+            if len(some):
+                best = scratch.store(_search(some, sized.where(F.col("dim") == dim), k, reach[dim]))
+                found = best if found is None else found.unionByName(best)
+    return found if found is not None else spark.createDataFrame([], "query_id long, rank int, id long, score long")
+
+
+def _search(asks: pd.DataFrame, offers: DataFrame, k: int, reach: int) -> DataFrame:
+    """The result for one block of queries; `reach` is the largest component of the candidates."""
+    spark = offers.sparkSession
+    ids, x = asks["id"].to_numpy(), np.stack(asks["vector"].to_numpy()).astype(np.int64)
+    bound = int(np.abs(x).max()) * int(reach) * x.shape[1]
+    if bound >= 2**62:
+        raise OverflowError("inner products do not fit 64-bit integers; scale the vectors down")
+    kind = np.float64 if bound < 2**53 else np.int64  # floats are exact here, and faster
+    shared = spark.sparkContext.broadcast((ids, x.astype(kind)))
     width = 1
-    while width * BINS < 2 * reach + 2:
+    while width * BINS < 2 * bound + 2:
         width *= BINS
-    edges = None
+    low, above = np.full(len(ids), -(width * BINS // 2)), np.zeros(len(ids), np.int64)
     while width:
-        edges = _narrow(pairs, edges, width, k, scratch)
-        width = width // BINS
-    kept = _with_edges(pairs, edges).mapInPandas(_keeper(k), "query_id long, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "id", "score"))
-
-
-def _with_edges(pairs: DataFrame, edges: DataFrame | None) -> DataFrame:
-    """Each pair of blocks with what is known of its queries: lower edge of the k-th score's bin, and how many lie above the bin."""
-    if edges is None:
-        return pairs.withColumn("edges", F.lit(None).cast("map<long,struct<low:long,above:long>>"))
-    return pairs.join(edges, ["dim", "ask"])
+        counts = (offers.mapInPandas(_counter(shared, low, above, width, k), "query int, bin long, n long")
+                  .groupBy("query", "bin").agg(F.sum("n").alias("n")))
+        down = Window.partitionBy("query").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
+        edge = (counts.withColumn("sum", F.sum("n").over(down)).join(
+            F.broadcast(spark.createDataFrame(pd.DataFrame({"query": np.arange(len(ids), dtype=np.int32), "above": above}))), "query")
+            .where(F.col("above") + F.col("sum") - F.col("n") < k)
+            .groupBy("query").agg(F.min_by(F.struct("bin", (F.col("above") + F.col("sum") - F.col("n")).alias("above")), "bin").alias("e"))
+            .select("query", "e.*").toPandas())
+        at = edge["query"].to_numpy()
+        low, above = low.copy(), above.copy()
+        low[at], above[at] = low[at] + edge["bin"].to_numpy() * width, edge["above"].to_numpy()
+        width //= BINS
+    kept = offers.mapInPandas(_keeper(shared, low, k), "query_id long, id long, score long")
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+
+def _scores(frames: Iterator[pd.DataFrame], ids: np.ndarray, x: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first query, candidate ids, scores) for every block of scores, with a query's own row far below all others."""
+    for frame in frames:
+        for s in range(0, len(frame), 4096):
+            part = frame.iloc[s:s + 4096]
+            others, y = part["id"].to_numpy(), np.stack(part["vector"].to_numpy()).astype(x.dtype)
+            for q in range(0, len(ids), 256):
+                scores = (x[q:q + 256] @ y.T).astype(np.int64)
+                scores[ids[q:q + 256, None] == others] = -2**63
+                yield q, others, scores
+
+
+def _counter(shared, low: np.ndarray, above: np.ndarray, width: int, k: int):
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Of each query's current bin, split into BINS bins: the counts from the top down to where k is reached here."""
+        ids, x = shared.value
+        total = np.zeros((len(ids), BINS), np.int32)
+        for q, _, scores in _scores(frames, ids, x):
+            bins = (scores - low[q:q + 256, None]) // width
+            row, column = np.nonzero((scores > -2**63) & (bins >= 0) & (bins < BINS))
+            np.add.at(total, (row + q, bins[row, column]), 1)
+        after = np.cumsum(total[:, ::-1], axis=1)[:, ::-1] - total
+        query, place = np.nonzero((total > 0) & (after + above[:, None] < k))
+        yield pd.DataFrame({"query": query, "bin": place, "n": total[query, place]})
 
+    return count
 
-def _narrow(pairs: DataFrame, edges: DataFrame | None, width: int, k: int, scratch: Scratch) -> DataFrame:
-    """One round: count scores in bins of `width` inside each query's current bin, and pick the k-th's."""
-    whole = width * BINS
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                ids, others, scores = _scores(row)
-                known = dict(row.edges) if row.edges is not None else {}
-                for q, line in zip(ids.tolist(), scores):
-                    line = line[others != q]
-                    low, above = (known[q]["low"], known[q]["above"]) if known else (None, 0)
-                    if low is not None:
-                        line = line[(line >= low) & (line < low + whole)]
-                    bins, n = np.unique(line // width, return_counts=True)
-                    bins, n = bins[::-1], n[::-1]
-                    enough = int(np.searchsorted(np.cumsum(n), k - above)) + 1  # lower bins cannot hold the k-th
-                    yield pd.DataFrame({"dim": row.dim, "ask": row.ask, "query_id": q, "above": above,
-                                        "bin": bins[:enough], "n": n[:enough]})
-
-    counts = _with_edges(pairs, edges).mapInPandas(
-        count, "dim int, ask int, query_id long, above long, bin long, n long")
-    total = counts.groupBy("dim", "ask", "query_id", "bin").agg(F.sum("n").alias("n"), F.first("above").alias("above"))
-    down = Window.partitionBy("query_id").orderBy(F.desc("bin"))
-    reached = total.withColumn("sum", F.col("above") + F.sum("n").over(down)).withColumn(
-        "before", F.col("sum") - F.col("n"))
-    # The bin where the count reaches k; with fewer candidates than k, the lowest bin there is.
-    found = reached.where(F.col("before") < k).groupBy("dim", "ask", "query_id").agg(
-        F.min_by(F.struct((F.col("bin") * width).alias("low"), F.col("before").alias("above")), "bin").alias("edge"))
-    return scratch.store(found.groupBy("dim", "ask").agg(
-        F.map_from_entries(F.collect_list(F.struct("query_id", "edge"))).alias("edges")))
-
-
-def _keeper(k: int):
+def _keeper(shared, low: np.ndarray, k: int):
     def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Scores that reach the query's k-th, at most k per pair of blocks."""
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                ids, others, scores = _scores(row)
-                known = dict(row.edges)
-                for q, line in zip(ids.tolist(), scores):
-                    if q not in known:
-                        continue
-                    i = np.flatnonzero((line >= known[q]["low"]) & (others != q))
-                    i = i[np.lexsort((others[i], -line[i]))][:k]
-                    yield pd.DataFrame({"query_id": q, "id": others[i], "score": line[i]})
+        """Scores that reach the query's k-th, at most k per query and block of candidates."""
+        ids, x = shared.value
+        for q, others, scores in _scores(frames, ids, x):
+            row, column = np.nonzero((scores >= low[q:q + 256, None]) & (scores > -2**63))
+            found = pd.DataFrame({"query_id": ids[q + row], "id": others[column], "score": scores[row, column]})
+            yield found.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).groupby("query_id").head(k)
 
     return keep
