@@ -75,9 +75,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal fingerprints are one node of the search, so a group of copies costs one
     row however large it is.  Dense groups of similar fingerprints are joined
     in two steps.  First, neighbours in each table's sorted order are compared,
-    which connects most of a group with one link per member.  Then the tables
-    are joined in full, but only pairs that are not connected yet come out; the
-    links left out cannot change a component.
+    which connects most of a group with one link per member.  Then rows that
+    share a bucket without being connected yet are joined; the links left out
+    cannot change a component.
 
     Null and empty texts have fingerprint zero and link like any other text.
     Rows with a repeated id stay separate rows with the same component; rows
@@ -99,8 +99,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = _sorted_neighbours(tables(classes), radius)
     grown = smallest_reachable(first, scratch).withColumnsRenamed({"node": "id", "component": "part"})
     parts = scratch.store(classes.join(grown, "id", "left").withColumn("part", F.coalesce("part", "id")))
-    left, right = tables(parts), tables(parts).withColumnsRenamed({"bits": "bits2", "part": "part2"}).drop("id")
-    rest = left.join(right, (left.key == right.key) & (F.col("part") < F.col("part2")) & close("bits", "bits2"))
+    # Only buckets that hold several parts can connect more, and only through a row outside the bucket's largest part.
+    placed = scratch.store(tables(parts))
+    mixed = (placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.max_by("part", "n").alias("largest"))
+             .where("parts > 1").select("key", "largest"))
+    open_rows = scratch.store(placed.join(mixed, "key"))
+    left = open_rows.where("part <> largest").select("key", "bits", "part")
+    right = open_rows.select("key", F.col("bits").alias("bits2"), F.col("part").alias("part2"))
+    rest = left.join(right, "key").where((F.col("part") != F.col("part2")) & close("bits", "bits2")).select("part", "part2").distinct()
     joined = smallest_reachable(rest.select(F.col("part").alias("a"), F.col("part2").alias("b")), scratch)
     groups = parts.join(joined.withColumnsRenamed({"node": "part"}), "part", "left").select(
         "bits", F.coalesce("component", "part").alias("component"))
