@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -209,7 +210,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans")).withColumnRenamed("doc", "_doc")
 
     @F.pandas_udf("string")
-    def cut(texts, spans):
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return texts.combine(spans, without)
 
     joined = docs.join(spans, docs[id_col] == spans["_doc"], "left")

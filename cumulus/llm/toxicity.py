@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -278,9 +279,7 @@ def score(docs: DataFrame, model: dict, text_col: str = "text", name: str = "sco
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(T.DoubleType())
-    def scores(batches: Iterator) -> Iterator:
-        import pandas as pd
-
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
             yield pd.Series(np.concatenate([text_scores(shared.value, part.column(0)) for part in slices(column, "text", 1 << 22)])
