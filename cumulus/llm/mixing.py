@@ -104,9 +104,11 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_
     groups = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "_name string, _source int")
     table = spark.createDataFrame(timetable(blocks, wanted),
                                   "_source int, _first long, _last long, _share long, _turn long, _start long, _length long")
-    dealt = (docs.join(F.broadcast(groups), F.col(source_col).cast("string").eqNullSafe(F.col("_name")), "left")
-             .withColumn("_source", F.coalesce("_source", F.lit(len(names)))).drop("_name"))
-    numbered = number_within(dealt, "_source", F.struct(*by), "_n").withColumn("_block", F.floor(F.col("_n") / block))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(source_col).cast("string").alias("_from"),
+                       F.struct(F.xxhash64(*by).alias("a"), F.xxhash64(F.lit("b"), *by).alias("b")).alias("_key"))
+    dealt = (rows.join(F.broadcast(groups), F.col("_from").eqNullSafe(F.col("_name")), "left")
+             .withColumn("_source", F.coalesce("_source", F.lit(len(names)))).drop("_name", "_from"))
+    numbered = number_within(dealt, "_source", F.col("_key"), "_n").withColumn("_block", F.floor(F.col("_n") / block))
     phases = table.groupBy("_source", "_first", "_last", "_share").agg(F.first("_length").alias("_length"))
     phased = numbered.join(F.broadcast(phases), "_source").where("_block >= _first and _block < _last").withColumn(
         "_turn", (F.col("_block") - F.col("_first")) % F.col("_share"))
@@ -114,4 +116,4 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_
     return (phased.join(F.broadcast(places), ["_source", "_first", "_turn"])
             .withColumn("mix_slot", F.col("_start") + F.floor((F.col("_block") - F.col("_first")) / F.col("_share")) * F.col("_length"))
             .withColumn("mix_place", (F.col("_n") % block).cast("int"))
-            .select(*docs.columns, "mix_slot", "mix_place"))
+            .select("row.*", "mix_slot", "mix_place"))

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -278,11 +277,10 @@ def score(docs: DataFrame, model: dict, text_col: str = "text", name: str = "sco
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(T.DoubleType())
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.DoubleType())
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-            yield pd.Series(np.concatenate([text_scores(shared.value, part.column(0)) for part in slices(column, "text", 1 << 22)])
-                            if len(texts) else [], dtype=float)
+            parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 21)
+            yield pa.array(np.concatenate([np.zeros(0), *(text_scores(shared.value, part.column(0)) for part in parts)]))
 
     return docs.withColumn(name, scores(F.col(text_col).cast("string")))
