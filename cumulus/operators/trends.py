@@ -89,18 +89,17 @@ def locality_moving_average(clean: DataFrame, window: int = 7) -> DataFrame:
 def monthly_growth(clean: DataFrame, across: str = "max") -> DataFrame:
     """Month-over-month growth of the month-end running case total.
 
-    Per (month, locality) the greatest running total is taken, then across
-    localities the greatest (across="max", following the largest locality) or
-    the sum (across="sum", the national figure).
+    The greatest running total of the month over all localities (across="max",
+    following the largest locality), or the sum of each locality's greatest
+    (across="sum", the national figure).
     """
-    per_loc = clean.groupBy("year", "month", S.KEY).agg(F.max(S.CASES).alias("m"))
     if across == "max":
-        month_end = F.max("m")
+        monthly = clean.groupBy("year", "month").agg(F.max(S.CASES).alias("month_end_cases"))
     elif across == "sum":
-        month_end = F.sum("m")
+        per_loc = clean.groupBy("year", "month", S.KEY).agg(F.max(S.CASES).alias("m"))
+        monthly = per_loc.groupBy("year", "month").agg(F.sum("m").alias("month_end_cases"))
     else:
         raise ValueError(f"across must be 'max' or 'sum', not {across!r}")
-    monthly = per_loc.groupBy("year", "month").agg(month_end.alias("month_end_cases"))
     prev = F.lag("month_end_cases").over(Window.partitionBy().orderBy("year", "month"))
     out = monthly.withColumn("previous_month_cases", prev)
     growth = exact_ratio(F.col("month_end_cases") - F.col("previous_month_cases"),

@@ -152,14 +152,13 @@ def export_tables(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parq
     """Write each dataset to its own folder (CSV with a header, or Parquet) and
     report rows read back from the files, with the column count.
 
-    `out_dir` is a folder owned by this export: each run exports into a fresh
-    folder, so a rerun never appends to an older export.
+    A dataset exported before into the same folder is overwritten.
     """
     out = None
     for name, df in datasets.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         opts = dict(S.CSV_EXACT_OPTIONS) if fmt == "csv" else {}
-        write_stage(df, path, fmt=fmt, **opts)
+        write_stage(df, path, fmt=fmt, resume=False, **opts)
         back = read_stage(df.sparkSession, path, schema=df.schema if fmt == "csv" else None,
                           fmt=fmt, **opts)
         one = back.agg(F.count(F.lit(1)).alias("n_rows")).select(

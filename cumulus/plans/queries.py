@@ -388,17 +388,16 @@ def ingest_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the clean panel, then register the serving datasets over it."""
-    run = new_run_dir(spark, label="views")
-    t = jobs.build_clean_tables(_raw(spark, folder), run)
+    """Register the serving datasets over the stored clean panel."""
+    t = _stored(spark, folder)
     return jobs.publish_views(t.clean, _localities(spark, folder), _state_population(spark, folder),
                               current=t.current)
 
 
 def export_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the clean panel and export it, the dimensions and the serving views."""
+    """Export the stored clean panel, the dimensions and the serving views."""
     run = new_run_dir(spark, label="export")
-    t = jobs.build_clean_tables(_raw(spark, folder), run)
+    t = _stored(spark, folder)
     _, states, locs = jobs.load_dimensions(_state_population(spark, folder), _localities(spark, folder),
                                            run, fail_on_duplicates=False)
     datasets = {"clean_panel": t.clean, "localities": _localities(spark, folder),

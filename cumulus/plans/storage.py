@@ -10,11 +10,13 @@ folder is ever replaced or removed.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 _LOCAL_FALLBACK: dict[str, str] = {}
@@ -96,24 +98,20 @@ def list_complete(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+# Raised whenever validating, merging or cleaning gives other results than before.
+RULES_VERSION = 2
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the input files' names, sizes and modification times.
+    """Hash of the input files' paths, sizes and modification times, at any depth, and of the rules' version.
 
-    Cheap (a metadata listing); a changed or replaced input gives a new value,
-    so tables stored for an older input are never read for a newer one.
+    Spark lists the files without opening them; a changed or replaced input, or a
+    change of the cleaning rules, gives a new value, so tables stored before are not read for it.
     """
-    import hashlib
-
-    h = hashlib.sha1()
-    for path in paths:
-        p, fs = fs_path(spark, path)
-        h.update(path.encode())
-        if not fs.exists(p):
-            h.update(b"missing")
-            continue
-        for st in sorted(fs.listStatus(p), key=lambda s: str(s.getPath().toString())):
-            h.update(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}".encode())
-    return h.hexdigest()[:16]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    n, total, mixed = files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)")), F.bit_xor("h")).first()
+    return hashlib.sha1(f"{RULES_VERSION}:{n}:{total}:{mixed}".encode()).hexdigest()[:16]
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:

@@ -4,10 +4,9 @@ A report is too late when it arrives more than `lateness_days` after 00:00 UTC
 of its report date.  That rule depends only on the row, so the split is the
 same in any batch split.  Too-late rows go to a side table (a file sink,
 exactly once).  On-time rows are counted per report date by a stateful
-aggregation whose watermark is the report date itself delayed by the
-lateness: once the stream (read in arrival order) has moved past a date's
-limit, no on-time row for it can still come, and Spark drops that date's
-state, so state stays bounded by the dates inside the limit.  Each batch
+aggregation that keeps one small row per date, so its state is bounded by the
+calendar.  It has no watermark: that would follow the greatest report date seen, and a
+single report dated in the future would discard all that follow.  Each batch
 appends the counts it changed to a Changelog; the served table joins the
 latest on-time counts with the too-late counts.
 """
@@ -38,11 +37,8 @@ def start_daily_count_stream(reports: DataFrame, root: str, checkpoint_dir: str,
     """Start the too-late side table and the on-time count streams."""
     dated = reports.where(F.col(S.DATE).isNotNull()).withColumn("_late", too_late(lateness_days))
     late = dated.where("_late").drop("_late")
-    on_time = (dated.where(~F.col("_late"))
-               .withColumn("_event", F.timestamp_seconds(F.unix_date(F.col(S.DATE)).cast("long") * 86400))
-               .withWatermark("_event", f"{lateness_days} days")
-               .groupBy("_event", S.DATE).agg(F.count(F.lit(1)).alias("n_on_time"))
-               .drop("_event"))
+    on_time = (dated.where(~F.coalesce("_late", F.lit(False)))
+               .groupBy(S.DATE).agg(F.count(F.lit(1)).alias("n_on_time")))
     counts = Changelog(f"{root}/on_time", [S.DATE], COUNT_SCHEMA, bucketed=False)
     q1 = (late.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/too_late")
           .option("path", f"{root}/too_late"))

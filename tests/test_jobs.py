@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cumulus.plans import jobs
+from cumulus.plans import jobs, storage
 from cumulus.plans.refresh import refresh
 from cumulus.sources import tables
 
@@ -72,3 +72,21 @@ def test_repeated_dimension_key_fails_load(spark):
     checked = jobs.population_check(states, locs) if hasattr(jobs, "population_check") else None
     if checked is not None:
         assert checked.where(F.col("issue") == "duplicate_key").count() == 1
+
+
+def test_export_into_the_same_folder_replaces(spark):
+    out = tempfile.mkdtemp(prefix="cumulus-replace-")
+    for n in (3, 5):
+        jobs.export_tables({"numbers": spark.range(n)}, out).collect()
+    assert spark.read.parquet(f"{out}/numbers").count() == 5
+
+
+def test_fingerprint_sees_nested_files_and_rules(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="cumulus-nested-")
+    spark.range(3).write.parquet(f"{folder}/year=2021/month=1")
+    first = storage.input_fingerprint(spark, [folder])
+    assert storage.input_fingerprint(spark, [folder]) == first
+    spark.range(3).write.parquet(f"{folder}/year=2021/month=2")
+    second = storage.input_fingerprint(spark, [folder])
+    monkeypatch.setattr(storage, "RULES_VERSION", storage.RULES_VERSION + 1)
+    assert len({first, second, storage.input_fingerprint(spark, [folder])}) == 3

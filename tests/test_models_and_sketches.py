@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import advanced
 from cumulus.plans import queries as q
+from tests.conftest import data_root
 
 
 def brute_isotonic(y):
@@ -86,7 +87,9 @@ def test_spike_repair_leaves_no_spike(spark, sf001):
     assert removed.where(F.col("round") < 1).count() == 0
 
 
-def test_forecast_not_worse_than_naive(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_forecast_not_worse_than_naive(spark, tables):
+    sf001 = f"{data_root()}/{tables}"
     clean = q.build_clean_panel(spark, sf001)
     cutoff = clean.agg(F.date_sub(F.max("report_date"), 7)).first()[0]
     fc = q.forecast_next_week_cases(spark, sf001)
