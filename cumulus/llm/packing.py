@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 23):
+            for part in slices(batch, "text", 1 << 22):
                 ids, starts = encode(part.column(1), vocabulary, end_id)
                 totals = np.diff(starts)
                 cuts = [cut(n, capacity) for n in totals.tolist()]

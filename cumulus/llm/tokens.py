@@ -45,7 +45,7 @@ def _encode_distinct(parts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray
     first, last = data[offsets[:-1]], data[offsets[1:] - 1]
     plain = (first == 32) & (np.diff(offsets) > 1) & (last < 128) & ~SPACE[last] & ~SPACE[data[np.minimum(offsets[:-1] + 1, len(data) - 1)]]
     joined, ends = layout(parts.filter(pa.array(plain)))
-    ids = np.array(encoder.encode_ordinary(joined.tobytes().decode("utf-8", "replace")), np.uint32)
+    ids = encoder.encode_to_numpy(joined.tobytes().decode("utf-8", "replace"), disallowed_special=())
     counts = np.zeros(len(parts), np.int64)
     counts[plain] = np.diff(np.searchsorted(np.cumsum(lengths[ids]), ends[1:]) + 1, prepend=0)
     alone = [encoder.encode_ordinary(p.decode("utf-8", "replace")) for p in parts.filter(pa.array(~plain)).to_pylist()]
