@@ -20,12 +20,12 @@ def by_locality():
     return Window.partitionBy(S.KEY).orderBy(S.DATE)
 
 
-def daily_deltas(current: DataFrame) -> DataFrame:
-    """Signed change of each running total since the locality's previous row."""
+def daily_deltas(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Signed change of each running total since the locality's previous row, with the columns in `keep` at the end."""
     return current.select(
         S.KEY, S.DATE, S.REGION, S.STATE, S.CASES, S.DEATHS,
         (F.col(S.CASES) - F.lag(S.CASES).over(by_locality())).cast(S.CASES_TYPE).alias("cases_delta"),
-        (F.col(S.DEATHS) - F.lag(S.DEATHS).over(by_locality())).alias("deaths_delta"),
+        (F.col(S.DEATHS) - F.lag(S.DEATHS).over(by_locality())).alias("deaths_delta"), *keep,
     )
 
 
@@ -64,13 +64,13 @@ def quality_status(spike: int = S.SPIKE_THRESHOLD, corrections: str = "value"):
 
 
 def clean_panel(current: DataFrame, spike: int = S.SPIKE_THRESHOLD,
-                corrections: str = "value") -> DataFrame:
-    """Daily values, correction flag, calendar columns and quality status per row.
+                corrections: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Daily values, correction flag, calendar columns and quality status per row; `keep` names columns to carry along.
 
     Row count and running totals are those of the input; daily values are
     never negative, so their sum can exceed the last running total.
     """
-    deltas = daily_deltas(current)
+    deltas = daily_deltas(current, keep)
     flag = F.when((F.col("cases_delta") < 0) | (F.col("deaths_delta") < 0), 1).otherwise(0)
     cal = calendar_columns(S.DATE)
     staged = deltas.select(
@@ -78,9 +78,10 @@ def clean_panel(current: DataFrame, spike: int = S.SPIKE_THRESHOLD,
         _clamped(S.CASES, "cases_delta").cast(S.CASES_TYPE).alias("new_cases"),
         _clamped(S.DEATHS, "deaths_delta").cast("long").alias("new_deaths"),
         flag.cast("int").alias("correction_flag"),
-        cal["year"].alias("year"), cal["month"].alias("month"), cal["iso_week"].alias("iso_week"),
+        cal["year"].alias("year"), cal["month"].alias("month"), cal["iso_week"].alias("iso_week"), *keep,
     )
-    return staged.withColumn("quality_status", quality_status(spike, corrections))
+    done = staged.withColumn("quality_status", quality_status(spike, corrections))
+    return done.select(*[c for c in done.columns if c not in keep], *keep)
 
 
 def state_daily_panel(clean: DataFrame) -> DataFrame:

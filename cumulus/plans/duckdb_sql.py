@@ -589,6 +589,41 @@ SELECT region, CAST(week_year AS INTEGER) AS week_year, iso_week, new_cases, new
 FROM g
 """)
 
+STATE_TOTALS_BY_AGE = _with(CURRENT + ",", f"""
+ages AS (SELECT unnest([1, 7, 14, 30]) AS age_days),
+known AS (
+  SELECT a.age_days, v.locality_id, v.report_date, v.cases, v.deaths,
+    row_number() OVER (PARTITION BY a.age_days, v.locality_id, v.report_date
+                       ORDER BY v.received_at DESC, v.cases DESC, v.deaths DESC) AS rn
+  FROM versions v, ages a
+  WHERE v.received_at < CAST(v.report_date AS TIMESTAMP) + to_days(CAST(1 + a.age_days AS INTEGER))
+),
+t AS (
+  SELECT c.state, c.report_date, a.age_days, count(k.rn) AS n_localities, coalesce(sum(k.cases), 0) AS cases,
+    coalesce(sum(k.deaths), 0) AS deaths, sum(c.cases) AS final_cases
+  FROM current_reports c CROSS JOIN ages a
+  LEFT JOIN known k ON k.rn = 1 AND k.age_days = a.age_days AND k.locality_id = c.locality_id AND k.report_date = c.report_date
+  GROUP BY ALL
+)
+SELECT *, {_ratio('cases', 'final_cases', 100, 2)} AS known_pct FROM t
+WHERE CAST(report_date AS TIMESTAMP) + to_days(CAST(1 + age_days AS INTEGER)) <= (SELECT max(received_at) FROM accepted)
+""")
+
+UNIFIED_PANEL = _with(CURRENT.replace("current_reports AS", "feed_reports AS") + f""",
+typed_lines AS ({INGEST_REPORT_LINES.strip()}),
+best_lines AS (
+  SELECT DISTINCT ON (locality_id, report_date) * FROM typed_lines WHERE accepted
+  ORDER BY locality_id, report_date, string_split(file_name, '/')[-1] DESC, file_name DESC, line_no DESC
+),
+current_reports AS (
+  SELECT locality_id, report_date, region, state, cases, deaths, 'feed' AS source FROM feed_reports
+  UNION ALL
+  SELECT locality_id, report_date, region, state, cases, deaths, 'lines' FROM best_lines
+  ANTI JOIN feed_reports USING (locality_id, report_date)
+)""" + CLEAN.removeprefix(CURRENT), """
+SELECT clean.*, source FROM clean JOIN current_reports USING (locality_id, report_date)
+""")
+
 BY_QUERY = {
     "locality_reporting_latency": LOCALITY_REPORTING_LATENCY,
     "region_weekly_growth": REGION_WEEKLY_GROWTH,
@@ -656,4 +691,6 @@ BY_QUERY = {
     "load_population": LOAD_POPULATION,
     "ingest_report_lines": INGEST_REPORT_LINES,
     "publish_views": PUBLISH_VIEWS,
+    "state_totals_by_age": STATE_TOTALS_BY_AGE,
+    "unified_panel": UNIFIED_PANEL,
 }

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from cumulus import schema as S
 from cumulus.operators import audits, entities, merge, panel, trends, validation
 from cumulus.plans.storage import read_stage, write_stage
+from cumulus.plans.versioned import VersionedTable
 from cumulus.sources import lines as line_parser
+from cumulus.sources.panel_csv import read_panel_csv
 from cumulus.sources.population import population_check
 
 
@@ -165,3 +167,16 @@ def export_tables(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parq
             F.lit(name).alias("dataset"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"))
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def load_panel_csv(path: str, table: VersionedTable) -> DataFrame:
+    """Load CSV files into a typed table whose columns are all required, replacing the table.
+
+    The load fails, and the table stays as it was, when a header lacks a column or a value is missing
+    or doesn't fit its type.
+    """
+    rows = read_panel_csv(table.spark, path)
+    unusable = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in rows.columns]).first().asDict()
+    if any(unusable.values()):
+        raise CheckFailed(f"missing or unfit values in {path}: {unusable}")
+    return table.replace(rows)

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus import schema as S
-from cumulus.operators import advanced, audits, entities, merge, panel, trends
-from cumulus.plans import jobs
+from cumulus.operators import advanced, audits, entities, merge, panel, trends, united, waves
+from cumulus.plans import deliveries, jobs, serving
 from cumulus.plans.storage import (input_fingerprint, is_complete, list_complete, mark_complete, new_run_dir,
                                     read_stage, shared_root)
+from cumulus.plans.versioned import VersionedTable, lasting_path
 from cumulus.sources import tables
+from cumulus.sources.lines import accepted_lines
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -407,12 +409,47 @@ def export_tables(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_tables(datasets, f"{run}/export")
 
 
+def unified_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one clean panel of the typed feed and the uploaded lines, replacing the previous one.
+
+    Rejected reports and lines stay in quarantine beside the tables they were checked for.
+    """
+    parsed = ingest_report_lines(spark, folder)
+    table = VersionedTable(spark, lasting_path(spark, folder, "unified_panel"))
+    return table.replace(united.unified_panel(_current(spark, folder), accepted_lines(parsed)))
+
+
+def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed month by month into the lasting current table; returns what each merge did."""
+    staged = f"{new_run_dir(spark, label='deliveries')}/staged"
+    deliveries.split_deliveries(_accepted(spark, folder)).write.partitionBy("delivery").parquet(staged)
+    table = deliveries.CurrentTable(spark, lasting_path(spark, folder, "current_reports"))
+    return deliveries.merge_deliveries(table, spark.read.parquet(staged))
+
+
+def serving_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the serving datasets and describe their columns as a new session reads them."""
+    path = lasting_path(spark, folder, "serving")
+    serving.publish(path, _clean(spark, folder), _localities(spark, folder), _state_population(spark, folder))
+    return serving.describe(serving.attach(spark.newSession(), path))
+
+
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage in order into a fresh run folder; returns rows per stage output."""
     from cumulus.plans.refresh import refresh
     return refresh(spark, folder, new_run_dir(spark, label="refresh"))
 
 
+# ---------------------------------------------------------------- waves and completeness
+
+def region_waves(spark: SparkSession, folder: str) -> DataFrame:
+    return waves.region_waves(_current(spark, folder))
+
+
+def state_totals_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    return waves.state_totals_by_age(_accepted(spark, folder))
+
+
 # ---------------------------------------------------------------- models and sketches
 
 def forecast_next_week_cases(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,8 +40,8 @@ def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_reports_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Load a CSV export of the report feed with the typed schema and a header.
 
-    Columns are read by name from the header with the feed's explicit schema
-    (cases as decimal(20,1), so `12.0` stays a number).  With strict=True a
+    Columns stand in the order of the feed's schema, which the header is checked against
+    (panel_csv reads files with other orders); cases are decimal(20,1), so `12.0` stays a number.  With strict=True a
     malformed row stops the read, and a missing required value (report date,
     region, state, cases, deaths) fails the load; with strict=False malformed
     values become nulls, for validate_reports to quarantine.
