@@ -183,12 +183,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     selected = scratch.store(_select(texts, min_words))
-    frequent = selected.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head")
+    # Stored, so that the join below reads plain rows on both sides and Spark can split a head that fills many of them.
+    frequent = scratch.store(selected.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head"))
     places = selected.join(frequent, "head").groupBy("doc").agg(F.collect_list("at").alias("ats"))
     suffixes = _attach(texts.join(places, "doc").select("doc", "text", "ats"), min_words).repartition("head")
     matches = scratch.store(_compare(suffixes, min_words, "after").unionByName(
         _compare(suffixes, min_words, "before")).distinct())
-    scratch.drop(selected)
+    scratch.drop(selected, frequent)
     in_doc = Window.partitionBy("doc").orderBy("start", "end")
     past = in_doc.rowsBetween(Window.unboundedPreceding, -1)
     return (matches.groupBy("doc", "start", "end").agg(F.min("source").alias("source"))
