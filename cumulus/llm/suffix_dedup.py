@@ -115,7 +115,8 @@ def _compare(suffixes: DataFrame, min_words: int, order: str) -> DataFrame:
     document position seen in the current run of matching neighbours.  Each match of
     `min_words` or more is reported for the later position, with the earlier as its
     source; so every reported passage has a copy at an earlier position, and the earliest copy of all
-    is never reported.
+    is never reported.  A row that comes before the earliest so far is compared with it too, since
+    that one now has an earlier copy.
     """
     head = _head(min_words)
     width = min_words - head + 1
@@ -149,7 +150,8 @@ def _compare(suffixes: DataFrame, min_words: int, order: str) -> DataFrame:
             rank[np.lexsort((at, doc))] = index
             earliest = np.argsort(rank)[np.minimum.accumulate(rank - run * n) + run * n]
             out = []
-            pairs = [(index[1:], index[:-1]), (index, earliest)]
+            ousted = np.flatnonzero((earliest[1:] != earliest[:-1]) & (run[1:] == run[:-1]))
+            pairs = [(index[1:], index[:-1]), (index, earliest), (earliest[ousted], earliest[ousted + 1])]
             for i, j in pairs:
                 i, j = i[i != j], j[i != j]
                 back, on, match = extend(i, j)

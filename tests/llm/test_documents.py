@@ -151,6 +151,15 @@ def test_repeated_passages_equal_brute_force(spark):
         assert (left.get(doc) or "").split() == rest
 
 
+def test_every_later_copy_of_a_short_passage_is_found(spark):
+    shared, ids = words(55, 21), list(range(1, 51))
+    random.Random(4).shuffle(ids)
+    texts = [" ".join([*(f"before{i}-{k}" for k in range(20 + i)), *shared, *(f"after{i}-{k}" for k in range(30))]) for i in range(50)]
+    rows = suffix_dedup.repeated_passages(table(spark, texts, ids)).collect()
+    assert sorted((r["doc"], r["start"], r["end"]) for r in rows) == sorted(
+        (doc, 20 + i, 75 + i) for i, doc in enumerate(ids) if doc != 1)
+
+
 def test_network_gradient_and_learning(spark):
     text = toxicity.Text(pa.array(["You clod, go away now", "fine day", None, "a " * 60 + "clod"]))
     model = {k: v.astype(np.float64) for k, v in toxicity.new_model().items()}
