@@ -136,8 +136,14 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     """The documents that stay when each near-duplicate group keeps only its smallest id.
 
     Columns and values are untouched.  Rows without an id cannot be compared by
-    it and stay.
+    it and stay.  Of rows with equal id and text one stays; an id with different texts goes
+    only if each of them has a near-duplicate with a smaller id.
     """
     found = near_duplicates(docs, id_col, text_col, **options)
-    away = found.where("node <> component").select(F.col("node").alias("_away")).distinct()
-    return docs.join(away, docs[id_col] == away["_away"], "left_anti")
+    away = found.groupBy(F.col("node").alias("_away")).agg(F.max("component").alias("_to")).where("_away <> _to")
+    # Stored, so that its size is known and an empty or small table is sent to the documents.
+    twice = Scratch(docs.sparkSession, "repeated-ids").store(
+        found.where("node is not null").groupBy(F.col("node").alias("_twice")).count().where("count > 1").select("_twice"))
+    again = docs.join(twice, docs[id_col] == twice["_twice"], "left_semi").dropDuplicates([id_col, text_col])
+    single = docs.join(twice, docs[id_col] == twice["_twice"], "left_anti").unionByName(again)
+    return single.join(away, single[id_col] == away["_away"], "left_anti")

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.scratch import Scratch
@@ -63,26 +63,26 @@ def _select(docs: DataFrame, min_words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words = Words(part.column(1))
+                words = Words(part.column(2))
                 chosen, heads = _positions(words, min_words)
                 row = np.searchsorted(words.first, chosen, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(heads.view(np.int64)), part.column(0).take(pa.array(row)),
-                     pa.array((chosen - words.first[row]).astype(np.int32))], ["head", "doc", "at"])
+                    [pa.array(heads.view(np.int64)), part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)),
+                     pa.array((chosen - words.first[row]).astype(np.int32))], ["head", "doc", "version", "at"])
 
-    return docs.mapInArrow(read, "head long, doc long, at int")
+    return docs.mapInArrow(read, "head long, doc long, version long, at int")
 
 
 def _attach(found: DataFrame, min_words: int) -> DataFrame:
-    """Around each position of (doc, text, ats): the hashes of the words before, nearest first, and after the head."""
+    """Around each position of (doc, version, text, ats): the hashes of the words before, nearest first, and after the head."""
     head = _head(min_words)
     reach = min_words - head + 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words = Words(part.column(1))
-                lists = part.column(2)
+                words = Words(part.column(2))
+                lists = part.column(3)
                 row = np.repeat(np.arange(part.num_rows), np.asarray(lists.value_lengths()))
                 at = np.asarray(lists.flatten()).astype(np.int64)
                 place, low, high = at + words.first[row], words.first[row], words.first[row + 1]
@@ -96,10 +96,10 @@ def _attach(found: DataFrame, min_words: int) -> DataFrame:
                     sides = [short[np.where((x >= low[k, None]) & (x < high[k, None]), x, -1)] for x in (back, on)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(heads[k].view(np.int64)), part.column(0).take(pa.array(row[k])),
-                         pa.array(at[k].astype(np.int32)), *map(_binary, sides)],
-                        ["head", "doc", "at", "before", "after"])
+                         part.column(1).take(pa.array(row[k])), pa.array(at[k].astype(np.int32)), *map(_binary, sides)],
+                        ["head", "doc", "version", "at", "before", "after"])
 
-    return found.mapInArrow(read, "head long, doc long, at int, before binary, after binary")
+    return found.mapInArrow(read, "head long, doc long, version long, at int, before binary, after binary")
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -130,11 +130,11 @@ def _compare(suffixes: DataFrame, min_words: int, order: str) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
-            rows += [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, width) for i in (3, 4)]
+            rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
+            rows += [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, width) for i in (4, 5)]
             if held is not None:
                 rows = [np.concatenate(x) for x in zip(held, rows)]
-            key, doc, at, before, after = rows
+            key, doc, version, at, before, after = rows
             n, carried = len(key), held is not None
 
             def extend(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,26 +147,28 @@ def _compare(suffixes: DataFrame, min_words: int, order: str) -> DataFrame:
                 linked[0] = True  # the earliest of the run so far, then the last row
             run = np.concatenate(([0], np.cumsum(~linked)))
             rank = np.empty(n, np.int64)
-            rank[np.lexsort((at, doc))] = index
+            rank[np.lexsort((at, version, doc))] = index
             earliest = np.argsort(rank)[np.minimum.accumulate(rank - run * n) + run * n]
             out = []
             ousted = np.flatnonzero((earliest[1:] != earliest[:-1]) & (run[1:] == run[:-1]))
             pairs = [(index[1:], index[:-1]), (index, earliest), (earliest[ousted], earliest[ousted + 1])]
             for i, j in pairs:
-                i, j = i[i != j], j[i != j]
+                # A repeated row, or one carried over from the last batch, is the same place and no copy.
+                other = (doc[i] != doc[j]) | (version[i] != version[j]) | (at[i] != at[j])
+                i, j = i[other], j[other]
                 back, on, match = extend(i, j)
                 i, j, back, on = i[match], j[match], back[match], on[match]
                 late = rank[i] > rank[j]
                 i, j = np.where(late, i, j), np.where(late, j, i)
-                out.append((doc[i], at[i] - back, at[i] + head + on, doc[j], at[j] - back))
+                out.append((doc[i], version[i], at[i] - back, at[i] + head + on, doc[j], at[j] - back))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(x).astype(kind)) for x, kind in
-                 zip(zip(*out), (np.int64, np.int32, np.int32, np.int64, np.int32))],
-                ["doc", "start", "end", "source", "source_start"])
+                 zip(zip(*out), (np.int64, np.int64, np.int32, np.int32, np.int64, np.int32))],
+                ["doc", "version", "start", "end", "source", "source_start"])
             held = [x[[earliest[-1], n - 1]] for x in rows]
 
-    return (suffixes.sortWithinPartitions("head", order, "doc", "at")
-            .mapInArrow(read, "doc long, start int, end int, source long, source_start int"))
+    return (suffixes.sortWithinPartitions("head", order, "doc", "version", "at")
+            .mapInArrow(read, "doc long, version long, start int, end int, source long, source_start int"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -178,26 +180,37 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     finds are merged.  Earlier means a smaller document id, or the same document and a smaller
     position; the first copy of a passage is not listed.
 
-    Null, empty and short texts hold no passage.  Rows without an id are left out; ids should be unique.
+    Null, empty and short texts hold no passage.  Rows without an id are left out.  A row that is there twice, with
+    equal id and text, is one document; different texts under one id are compared like different documents.
     A passage that fills a third of all documents costs one small row per document and selected position.
     """
+    return _passages(docs, id_col, text_col, min_words).drop("version")
+
+
+def _version(text: Column) -> Column:
+    """Tells texts under one id apart."""
+    return F.xxhash64(text.cast("string"))
+
+
+def _passages(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """repeated_passages with the `version` of the text that each row is about."""
     scratch = Scratch(docs.sparkSession, "suffixes")
     texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+        F.col(id_col).cast("long").alias("doc"), _version(F.col(text_col)).alias("version"), F.col(text_col).cast("string").alias("text"))
     selected = scratch.store(_select(texts, min_words))
     # Stored, so that the join below reads plain rows on both sides and Spark can split a head that fills many of them.
     frequent = scratch.store(selected.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head"))
-    places = selected.join(frequent, "head").groupBy("doc").agg(F.collect_list("at").alias("ats"))
-    suffixes = _attach(texts.join(places, "doc").select("doc", "text", "ats"), min_words).repartition("head")
+    places = selected.join(frequent, "head").groupBy("doc", "version").agg(F.collect_set("at").alias("ats"))
+    suffixes = _attach(texts.join(places, ["doc", "version"]).select("doc", "version", "text", "ats"), min_words).repartition("head")
     matches = scratch.store(_compare(suffixes, min_words, "after").unionByName(
         _compare(suffixes, min_words, "before")).distinct())
     scratch.drop(selected, frequent)
-    in_doc = Window.partitionBy("doc").orderBy("start", "end")
+    in_doc = Window.partitionBy("doc", "version").orderBy("start", "end")
     past = in_doc.rowsBetween(Window.unboundedPreceding, -1)
-    return (matches.groupBy("doc", "start", "end").agg(F.min("source").alias("source"))
+    return (matches.groupBy("doc", "version", "start", "end").agg(F.min("source").alias("source"))
             .withColumn("new", F.coalesce(F.col("start") > F.max("end").over(past), F.lit(True)).cast("int"))
             .withColumn("passage", F.sum("new").over(in_doc))
-            .groupBy("doc", "passage")
+            .groupBy("doc", "version", "passage")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source").alias("source"))
             .drop("passage"))
 
@@ -209,14 +222,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     space is left had only repeated text and goes; a document that was empty or null before stays.
     Other columns are untouched.
     """
-    spans = repeated_passages(docs, id_col, text_col, min_words).groupBy("doc").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans")).withColumnRenamed("doc", "_doc")
+    spans = _passages(docs, id_col, text_col, min_words).groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return texts.combine(spans, without)
 
-    joined = docs.join(spans, docs[id_col] == spans["_doc"], "left")
+    joined = docs.join(spans, (docs[id_col] == spans["_doc"]) & (_version(docs[text_col]) == spans["_version"]), "left")
     left = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(cut(F.col(text_col), F.col("_spans")))
     return (joined.withColumn("_left", left)
             .where(F.col("_spans").isNull() | F.col("_left").rlike(r"[^ \t\n\x0B\f\r]"))

@@ -160,6 +160,27 @@ def test_every_later_copy_of_a_short_passage_is_found(spark):
         (doc, 20 + i, 75 + i) for i, doc in enumerate(ids) if doc != 1)
 
 
+def test_repeated_rows_keep_their_text_once(spark):
+    one, two, three = (" ".join(words(n, n)) for n in (60, 70, 80))
+    docs = table(spark, [one, one, two, three, "short", "short", None, None], [1, 1, 2, 2, 3, 3, 4, 4])
+    assert suffix_dedup.repeated_passages(docs).count() == 0
+    kept = suffix_dedup.remove_repeats(simhash.keep_one(docs.where("doc_id < 3")))
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(1, one), (2, two), (2, three)])
+    assert simhash.keep_one(docs.where("doc_id = 3")).count() == simhash.keep_one(docs.where("doc_id = 4")).count() == 1
+
+
+def test_a_place_is_no_copy_of_itself_across_batches(spark):
+    shared = words(60, 31)
+    texts = [" ".join([*shared, *(f"end{i}-{k}" for k in range(9))]) for i in range(40)]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = suffix_dedup.repeated_passages(table(spark, texts)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert sorted((r["doc"], r["start"], r["end"]) for r in rows) == [(i, 0, 60) for i in range(2, 41)]
+
+
 def test_network_gradient_and_learning(spark):
     text = toxicity.Text(pa.array(["You clod, go away now", "fine day", None, "a " * 60 + "clod"]))
     model = {k: v.astype(np.float64) for k, v in toxicity.new_model().items()}
