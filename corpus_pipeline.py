@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cumulus.llm import mixing, simhash, suffix_dedup, toxicity
-from cumulus.llm.queries import pack_documents, toxicity_model
+from cumulus.llm.queries import pack_mixed_documents, toxicity_model
 from cumulus.plans.storage import new_run_dir
 
 
@@ -31,13 +31,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents, in an order that interleaves the sources by their weights."""
-    return mixing.mix(docs).orderBy("mix_slot", "mix_place").select(docs.columns)
+    """The same documents with their places in an order that interleaves the sources by their weights."""
+    return mixing.mix(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return pack_documents(docs)
+    """The place of every piece of every document in sequences of 2048 tokens, which follow the mix."""
+    return pack_mixed_documents(docs)
 
 
 STAGES = [

@@ -97,6 +97,44 @@ def pack(pieces: DataFrame, by: list[str], capacity: int = 2048) -> DataFrame:
     return whole.select(columns).unionByName(rest.select(columns))
 
 
+def pack_in_order(pieces: DataFrame, stretch: str, order: list[str], capacity: int = 2048) -> DataFrame:
+    """Like `pack`, for pieces whose order is to be kept: sequences follow the order of their first pieces.
+
+    Pieces share a sequence only with others of their `stretch`, a column of consecutive numbers of the order, so that
+    none moves further than that.  A stretch is packed in one task and should hold some hundred documents.
+    """
+    schema = T.StructType([*pieces.schema, T.StructField("_sequence", T.LongType()), T.StructField("offset", T.LongType())])
+
+    def place(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in order])
+        length = table["length"].to_numpy()
+        times, index = capacity // length, np.arange(len(length))
+        by_class = np.argsort(times, kind="stable")
+        ranked = times[by_class]
+        begin, end = np.searchsorted(ranked, ranked), np.searchsorted(ranked, ranked, side="right")
+        number = index - begin
+        first = np.empty(len(length), np.int64)  # the first piece of each piece's sequence
+        first[by_class] = by_class[begin + number // ranked * ranked]
+        left = by_class[number >= (end - begin) // ranked * ranked]
+        if len(left):
+            frame = pd.DataFrame({"length": length[left], "_times": times[left], "_number": left}, index=left)
+            places = _longest_first(frame, capacity)["_place"]
+            first[places.index] = places.index.to_series().groupby(places).transform("min")
+        sequence = np.unique(first, return_inverse=True)[1]
+        together = np.argsort(sequence, kind="stable")
+        starts = np.cumsum(length[together]) - length[together]
+        offset = np.empty(len(length), np.int64)
+        offset[together] = starts - starts[np.searchsorted(sequence[together], sequence[together])]
+        return table.append_column("_sequence", pa.array(sequence.astype(np.int64))).append_column("offset", pa.array(offset))
+
+    packed = Scratch(pieces.sparkSession, "packing").store(pieces.groupBy(stretch).applyInArrow(place, schema))
+    before = Window.orderBy(stretch).rowsBetween(Window.unboundedPreceding, -1)
+    starts = packed.groupBy(stretch).agg((F.max("_sequence") + 1).alias("_made")).select(
+        stretch, F.coalesce(F.sum("_made").over(before), F.lit(0)).alias("_start"))
+    return packed.join(starts, stretch).withColumn("sequence_id", F.col("_start") + F.col("_sequence")).select(
+        *pieces.columns, "sequence_id", "offset")
+
+
 def _longest_first(frame: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """First-fit decreasing over the few pieces that fill no sequence of their class."""
     frame = frame.sort_values(["length", "_times", "_number"], ascending=[False, True, True])

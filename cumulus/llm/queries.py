@@ -76,3 +76,12 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     pieces = packing.token_pieces(docs, vocabulary).select(
         F.col("doc").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(pieces, ["doc_id", "start", "length", "ids_crc32"])
+
+
+def pack_mixed_documents(docs: DataFrame, vocabulary: str | None = None, slots: int = 32) -> DataFrame:
+    """pack_documents for documents with a place in a mix: the sequences follow the mix, `slots` of its slots at a time."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    placed = docs.select(F.struct("mix_slot", "mix_place", "doc_id").alias("doc"), "text")
+    pieces = packing.token_pieces(placed, vocabulary, "doc").select(
+        "doc.*", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", F.floor(F.col("doc.mix_slot") / slots).alias("stretch"))
+    return packing.pack_in_order(pieces, "stretch", ["mix_slot", "mix_place", "start"]).drop("stretch", "mix_slot", "mix_place")

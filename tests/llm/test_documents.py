@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+import corpus_pipeline
 from cumulus.llm import mixing, packing, resharding, simhash, suffix_dedup, toxicity
 from cumulus.llm.tokens import encode
 from pyspark.sql import functions as F
@@ -67,6 +68,32 @@ def test_packing_places_every_token_once(spark):
     assert len(ids) >= 0.95 * 256 * len(by_sequence)
 
 
+def test_packed_sequences_follow_the_mix(spark):
+    docs = spark.createDataFrame([(i, " ".join(words(20 + i * 37 % 900, i)), "ab"[i % 4 == 0]) for i in range(1600)],
+                                 "doc_id long, text string, source string")
+    placed = corpus_pipeline.mixed(spark, docs, "").localCheckpoint()
+    slots = {r["doc_id"]: r["mix_slot"] for r in placed.collect()}
+    rows = corpus_pipeline.packed(spark, placed, "").collect()
+    assert {r["doc_id"] for r in rows} == set(slots)
+    by_sequence, tokens = {}, Counter()
+    for r in rows:
+        by_sequence.setdefault(r["sequence_id"], []).append(r)
+        tokens[r["doc_id"]] += r["length"]
+    assert all(tokens[r["doc_id"]] == r["doc_tokens"] for r in rows)
+    assert sorted(by_sequence) == list(range(len(by_sequence)))
+    last = 0
+    for _, parts in sorted(by_sequence.items()):
+        at = 0
+        for r in sorted(parts, key=lambda r: r["offset"]):
+            assert r["offset"] == at
+            at += r["length"]
+        assert at <= 2048
+        stretches = {slots[r["doc_id"]] // 32 for r in parts}
+        assert len(stretches) == 1 and min(stretches) >= last
+        last = min(stretches)
+    assert sum(tokens.values()) >= 0.95 * 2048 * len(by_sequence)
+
+
 def test_fair_schedule_stays_within_one_block():
     draw = random.Random(3)
     for _ in range(30):
