@@ -1,86 +1,84 @@
-"""Mixing sources to target weights by fair scheduling of their blocks.
+"""Mixing sources to target weights, document by document.
 
-Documents of a source are dealt into blocks of fixed size.  Block j of a source with share w may
-not start before slot floor((j - 1) / w) and is due by slot ceil(j / w); in every slot the released
-block that is due first goes next.  Then, at any point of the output, each source has
-contributed within one block of its share.
+Sources are paired into a tree, the two lightest first.  Each node deals its places to its two sides by rounding:
+of the first s places, the nearest whole number to s * share goes left.  So the place of any document
+follows from its number in its source alone, for weights of any fineness and inputs of any length, and
+at any point of the output each source has contributed within two documents of its share.
 
-Shares are whole parts of a period, and after each period every source is exactly even, so that one
-period's schedule serves for all of them: where a block goes follows from its number alone.
-When a source runs out, the others go on with their shares scaled up.
+When a source runs out, its places stay empty and the others close up, with their shares scaled up.
 """
 
 from __future__ import annotations
 
 import heapq
+from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.numbering import number_within
 
 
-def fair_order(counts: list[int]) -> list[tuple[int, int]]:
-    """The sequence of (source, block) of one period that takes `counts[i]` blocks of source i."""
-    period = sum(counts)
-    waiting = [(0, -(-period // n), i, 0) for i, n in enumerate(counts) if n]  # release, deadline, source, block
-    heapq.heapify(waiting)
-    due: list[tuple[int, int, int]] = []
-    order = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, i, j = heapq.heappop(waiting)
-            heapq.heappush(due, (deadline, i, j))
-        _, i, j = heapq.heappop(due)
-        order.append((i, j))
-        if j + 1 < counts[i]:
-            release, deadline = (j + 1) * period // counts[i], -(-(j + 2) * period // counts[i])
-            heapq.heappush(waiting, (release, deadline, i, j + 1))
-    return order
-
-
-def shares(weights: list[float], period: int) -> list[int]:
-    """Whole parts of `period` nearest to the weights, one at least for each positive weight."""
-    total = sum(weights)
-    exact = [w / total * period for w in weights]
-    parts = [max(1, int(x)) if x > 0 else 0 for x in exact]
-    by_rest = sorted(range(len(parts)), key=lambda i: parts[i] - exact[i])
-    for i in by_rest[:max(0, period - sum(parts))]:
-        parts[i] += 1
-    return parts
-
-
-def timetable(blocks: list[int], weights: list[float], period: int = 1024) -> list[tuple[int, int, int, int, int, int, int]]:
-    """Rows (source, first, last, share, place, start, length), with which the slot of every block can be computed.
-
-    Block b of a source, first <= b < last and (b - first) % share == place's block, stands in slot
-    start + (b - first) // share * length + offset.  Each phase of the table ends when a source runs out.
-    """
-    left, done, start, rows = list(blocks), [0] * len(blocks), 0, []
-    while any(left):
-        parts = shares([w if n else 0 for w, n in zip(weights, left)], max(period, 2 * len(blocks)))
-        rounds = min(n // p for n, p in zip(left, parts) if p)
-        if not rounds:  # the last, shorter period of the source that ends first
-            n, p = min(((n, p) for n, p in zip(left, parts) if p), key=lambda x: x[0] / x[1])
-            parts, rounds = [q * n // p for q in parts], 1
-        length = sum(parts)
-        for offset, (i, j) in enumerate(fair_order(parts)):
-            rows.append((i, done[i], done[i] + rounds * parts[i], parts[i], j, start + offset, length))
-        start += rounds * length
-        done = [d + rounds * p for d, p in zip(done, parts)]
-        left = [n - rounds * p for n, p in zip(left, parts)]
-    return rows
+@dataclass(frozen=True)
+class _Node:
+    weight: int
+    count: int  # documents
+    full: int  # places before the first empty one
+    end: int  # places up to the last document
+    sides: tuple[_Node, _Node] | None = None
+
+    def before(self, place: int) -> int:
+        """Documents in the first `place` places."""
+        if place <= self.full:
+            return place
+        if place >= self.end:
+            return self.count
+        left, right = self.sides
+        to_left = (2 * place * left.weight + self.weight) // (2 * self.weight)
+        return left.before(to_left) + right.before(place - to_left)
+
+
+def _lift(number: int, weight: int, own: int, left: int) -> int:
+    """The place in a node of `weight` of place `number` of its side of weight `own`; `left` is 1 for the left side."""
+    return ((2 * number + 1) * weight - left) // (2 * own)
+
+
+class Schedule:
+    """Places of the documents of sources with `counts` documents and target `weights`."""
+
+    def __init__(self, counts: list[int], weights: list[float]):
+        total = sum(weights)
+        self.steps: list[list[tuple[int, int, int]]] = [[] for _ in counts]
+        heap = [(max(1, int(w / total * 2**60)), i, [i]) for i, (n, w) in enumerate(zip(counts, weights)) if n]
+        nodes = {i: _Node(w, counts[i], counts[i], counts[i]) for w, i, _ in heap}
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            (a, i, lefts), (b, j, rights) = heapq.heappop(heap), heapq.heappop(heap)
+            sides = ((nodes.pop(i), a, 1), (nodes.pop(j), b, 0))
+            nodes[i] = _Node(a + b, sum(n.count for n, _, _ in sides), min(_lift(n.full, a + b, own, left) for n, own, left in sides),
+                             max(_lift(n.end - 1, a + b, own, left) for n, own, left in sides) + 1, (sides[0][0], sides[1][0]))
+            for members, own, left in ((lefts, a, 1), (rights, b, 0)):
+                for k in members:
+                    self.steps[k].append((a + b, own, left))
+            heapq.heappush(heap, (a + b, i, lefts + rights))
+        self.root = next(iter(nodes.values()), None)
+
+    def place(self, source: int, number: int) -> int:
+        """Where document `number` of `source`, both from 0, stands in the mix."""
+        for step in self.steps[source]:
+            number = _lift(number, *step)
+        return self.root.before(number)
 
 
 def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_col: str = "source",
         by: tuple[str, ...] = ("doc_id", "text"), block: int = 16, temperature: float = 0.5,
         named_sources: int = 256) -> DataFrame:
-    """Every document with its place in the mix: adds `mix_slot` (its block's slot) and `mix_place` (within the block).
+    """Every document with its place in the mix: adds `mix_slot` (a block of the output) and `mix_place` (within the block).
 
     `weights` maps sources to target weights, of any scale.  Without it a source weighs its number of documents to the
-    power `temperature`, which lifts small sources.  Sources that `weights` does not name, and without `weights` those after the
-    `named_sources` largest, share one more part of the mix as if they were one source.  A null source is a
-    source like any other.  Nothing is dropped or repeated.  The order inside a source is that of a hash of `by`.
+    power `temperature`, which lifts small sources.  Sources that `weights` does not name, and without
+    `weights` those after the `named_sources` largest, share one more part of the mix as if they were one source.  A null source is a source like any other.  Nothing is dropped or repeated.  The order inside a source is that of a hash of `by`.
     """
     spark: SparkSession = docs.sparkSession
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("n"))
@@ -93,7 +91,6 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_
             F.col("source").isNull() & F.lit(None in weights))).collect()}
     total = sizes.agg(F.sum("n")).first()[0] or 0
     names, counts = list(named), [*named.values(), total - sum(named.values())]
-    blocks = [-(-n // block) for n in counts]
     if weights is None:
         wanted = [n ** temperature for n in counts]
     else:
@@ -102,18 +99,16 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_
         if any(w <= 0 for w in known):
             raise ValueError("weights must be positive; leave out rows that are not wanted before mixing")
     groups = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "_name string, _source int")
-    table = spark.createDataFrame(timetable(blocks, wanted),
-                                  "_source int, _first long, _last long, _share long, _turn long, _start long, _length long")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(source_col).cast("string").alias("_from"),
                        F.struct(F.xxhash64(*by).alias("a"), F.xxhash64(F.lit("b"), *by).alias("b")).alias("_key"))
     dealt = (rows.join(F.broadcast(groups), F.col("_from").eqNullSafe(F.col("_name")), "left")
              .withColumn("_source", F.coalesce("_source", F.lit(len(names)))).drop("_name", "_from"))
-    numbered = number_within(dealt, "_source", F.col("_key"), "_n").withColumn("_block", F.floor(F.col("_n") / block))
-    phases = table.groupBy("_source", "_first", "_last", "_share").agg(F.first("_length").alias("_length"))
-    phased = numbered.join(F.broadcast(phases), "_source").where("_block >= _first and _block < _last").withColumn(
-        "_turn", (F.col("_block") - F.col("_first")) % F.col("_share"))
-    places = table.select("_source", "_first", "_turn", "_start")
-    return (phased.join(F.broadcast(places), ["_source", "_first", "_turn"])
-            .withColumn("mix_slot", F.col("_start") + F.floor((F.col("_block") - F.col("_first")) / F.col("_share")) * F.col("_length"))
-            .withColumn("mix_place", (F.col("_n") % block).cast("int"))
-            .select("row.*", "mix_slot", "mix_place"))
+    numbered = number_within(dealt, "_source", F.col("_key"), "_n")
+    schedule = Schedule(counts, wanted)
+
+    @F.pandas_udf("long")
+    def place(source: pd.Series, number: pd.Series) -> pd.Series:
+        return pd.Series([schedule.place(i, n) for i, n in zip(source.tolist(), number.tolist())], dtype="int64")
+
+    return numbered.withColumn("_place", place("_source", "_n")).select(
+        "row.*", F.floor(F.col("_place") / block).alias("mix_slot"), (F.col("_place") % block).cast("int").alias("mix_place"))

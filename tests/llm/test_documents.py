@@ -94,15 +94,18 @@ def test_packed_sequences_follow_the_mix(spark):
     assert sum(tokens.values()) >= 0.95 * 2048 * len(by_sequence)
 
 
-def test_fair_schedule_stays_within_one_block():
+def test_mix_stays_within_one_block_of_the_given_weights():
     draw = random.Random(3)
-    for _ in range(30):
-        parts = mixing.shares([draw.random() ** 3 + 0.001 for _ in range(draw.randint(1, 12))], 256)
-        got = [0] * len(parts)
-        for t, (i, j) in enumerate(mixing.fair_order(parts), 1):
-            assert j == got[i]
-            got[i] += 1
-            assert all(abs(g - p * t / sum(parts)) < 1 for g, p in zip(got, parts))
+    drawn = [[draw.random() ** 3 + 0.001 for _ in range(draw.randint(1, 12))] for _ in range(30)]
+    for weights in [*drawn, [1.0] * 20, [1.0, 0.0001, 0.3]]:
+        exact = [w / sum(weights) for w in weights]
+        length = 60000 if len(weights) in (3, 20) else 4096
+        counts = [int(w * length) + 9 for w in exact]
+        schedule = mixing.Schedule(counts, weights)
+        places = sorted((schedule.place(i, j), i, j) for i, n in enumerate(counts) for j in range(n))
+        assert [p for p, _, _ in places] == list(range(sum(counts)))
+        # A document stands where its source's share reaches its number: two documents, an eighth of a block, at most away.
+        assert all(abs(j + 1 - exact[i] * (p + 1)) <= 2 for p, i, j in places[:length])
 
 
 @pytest.mark.parametrize("weights", [None, {"a": 3.0, None: 1.0}])
