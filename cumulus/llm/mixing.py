@@ -14,10 +14,11 @@ import heapq
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.numbering import number_within
+from cumulus.llm.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,30 @@ class Schedule:
         return self.root.before(number)
 
 
+def _number_by_deadline(rows: DataFrame, temperature: float, parts: int = 256) -> DataFrame:
+    """Add `_n`: 0, 1, 2, ... over all rows, in the order in which their small sources, by their own weights, are due."""
+    in_source = rows.withColumn("_at", F.row_number().over(Window.partitionBy("_from").orderBy("_key")) - 1)
+    timed = Scratch(rows.sparkSession, "mixing").store(in_source.withColumn(
+        "_due", (F.col("_at") + F.pmod(F.xxhash64("_from"), F.lit(1 << 20)) / (1 << 20)) / F.pow("_size", F.lit(temperature))).drop("_at"))
+    cuts = sorted(set(timed.approxQuantile("_due", [i / parts for i in range(1, parts)], 1 / (4 * parts))))
+    ranged = timed.withColumn("_part", F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= F.col("_due"))))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_part").orderBy("_due", "_from", "_key")
+    return (ranged.withColumn("_row", F.row_number().over(within)).join(F.broadcast(starts), "_part")
+            .withColumn("_n", F.col("_start") + F.col("_row") - 1))
+
+
 def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_col: str = "source",
         by: tuple[str, ...] = ("doc_id", "text"), block: int = 16, temperature: float = 0.5,
         named_sources: int = 256) -> DataFrame:
     """Every document with its place in the mix: adds `mix_slot` (a block of the output) and `mix_place` (within the block).
 
     `weights` maps sources to target weights, of any scale.  Without it a source weighs its number of documents to the
-    power `temperature`, which lifts small sources.  Sources that `weights` does not name, and without
-    `weights` those after the `named_sources` largest, share one more part of the mix as if they were one source.  A null source is a source like any other.  Nothing is dropped or repeated.  The order inside a source is that of a hash of `by`.
+    power `temperature`, which lifts small sources.  Those after the `named_sources` largest have the sum of their
+    weights together and take turns by their own weights.  Sources that `weights` does not name share one more part of
+    the mix as if they were one source.  A null source is a source like any other.  Nothing is dropped or repeated.  The order inside a source is that of a hash of `by`.
     """
     spark: SparkSession = docs.sparkSession
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("n"))
@@ -92,7 +109,9 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_
     total = sizes.agg(F.sum("n")).first()[0] or 0
     names, counts = list(named), [*named.values(), total - sum(named.values())]
     if weights is None:
-        wanted = [n ** temperature for n in counts]
+        everything = sizes.agg(F.sum(F.pow("n", F.lit(temperature)))).first()[0] or 0
+        known = [n ** temperature for n in named.values()]
+        wanted = [*known, max(everything - sum(known), 0)]
     else:
         known = [weights[n] for n in names]
         wanted = [*known, sum(known) / max(1, len(known)) if counts[-1] else 0]
@@ -102,8 +121,15 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(source_col).cast("string").alias("_from"),
                        F.struct(F.xxhash64(*by).alias("a"), F.xxhash64(F.lit("b"), *by).alias("b")).alias("_key"))
     dealt = (rows.join(F.broadcast(groups), F.col("_from").eqNullSafe(F.col("_name")), "left")
-             .withColumn("_source", F.coalesce("_source", F.lit(len(names)))).drop("_name", "_from"))
-    numbered = number_within(dealt, "_source", F.col("_key"), "_n")
+             .withColumn("_source", F.coalesce("_source", F.lit(len(names)))).drop("_name"))
+    columns = ["row", "_source", "_n"]
+    if weights is None and counts[-1]:
+        small = dealt.where(F.col("_source") == len(names)).join(sizes.select(
+            F.col("source").alias("_name"), F.col("n").alias("_size")), F.col("_from").eqNullSafe(F.col("_name"))).drop("_name")
+        numbered = number_within(dealt.where(F.col("_source") < len(names)), "_source", F.col("_key"), "_n").select(columns).unionByName(
+            _number_by_deadline(small, temperature).select(columns))
+    else:
+        numbered = number_within(dealt, "_source", F.col("_key"), "_n").select(columns)
     schedule = Schedule(counts, wanted)
 
     @F.pandas_udf("long")

@@ -108,6 +108,16 @@ def test_mix_stays_within_one_block_of_the_given_weights():
         assert all(abs(j + 1 - exact[i] * (p + 1)) <= 2 for p, i, j in places[:length])
 
 
+def test_small_sources_get_their_own_weights(spark):
+    sizes = {"big": 900, **{f"s{i}": 4 for i in range(60)}, **{f"m{i}": 25 for i in range(12)}}
+    docs = spark.createDataFrame([(k, f"{s} {k}", s) for s, n in sizes.items() for k in range(n)], "doc_id long, text string, source string")
+    rows = mixing.mix(docs, block=1, named_sources=1).collect()
+    assert len(rows) == len({r["mix_slot"] for r in rows}) == sum(sizes.values())
+    # Weights are 30, 60 * 2 and 12 * 5; none runs out within the first 210 places, one round of all weights.
+    start = Counter(r["source"] for r in rows if r["mix_slot"] < 210)
+    assert all(abs(start[s] - n ** 0.5) <= 2 for s, n in sizes.items())
+
+
 @pytest.mark.parametrize("weights", [None, {"a": 3.0, None: 1.0}])
 def test_mix_keeps_every_document(spark, weights):
     docs = table(spark, [*ODD, *(f"text {i % 50}" for i in range(400))])
