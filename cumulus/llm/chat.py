@@ -26,26 +26,31 @@ def unescape(text: Column) -> Column:
 
 
 def size_in_tokens(text: Column) -> Column:
-    """A cautious estimate without a vocabulary: a token for every three bytes, and four for the marks."""
+    """An estimate without a vocabulary, which rare scripts and emoji can exceed: a token for every three bytes, and four for the marks."""
     return F.ceil(F.octet_length(text) / 3) + 4
 
 
 def windows(turns: DataFrame, budget: int = 2048, history: int = 256, conv_col: str = "conv_id", turn_col: str = "turn",
-            role_col: str = "role", text_col: str = "text", loss_role: str = "assistant", stretch: int = 1024) -> DataFrame:
+            role_col: str = "role", text_col: str = "text", loss_role: str = "assistant", stretch: int = 1024,
+            tokens_col: str | None = None) -> DataFrame:
     """(conv, window, text, loss, repeated, tokens): the formatted windows of every conversation.
 
     `loss` lists the spans of `text` (start from 1, and length, in characters) that are learnt.  `repeated` counts the leading
     turns that repeat earlier ones.  `window` orders the windows of a conversation.  A window stays within `budget` unless a single turn does not fit.
+    `tokens_col` holds each turn's real number of tokens with its marks; without it, or where it is null, `size_in_tokens` estimates it.
 
     Null texts and roles count as empty.  Turns without a conversation form one conversation; turns with
     equal numbers are ordered by role and text, and those without a number come first.  Repeated rows are repeated turns.
     Conversations of any length are handled in stretches of turn numbers, so none is brought into one task.
     """
+    counted = F.col(tokens_col).cast("long") if tokens_col else F.lit(None).cast("long")
     rows = turns.select(
+        counted.alias("counted"),
         F.struct(F.col(conv_col).alias("id")).alias("conv"), F.col(turn_col).alias("turn"),
         F.coalesce(F.col(role_col).cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).select(
-        "*", F.coalesce(F.floor(F.col("turn") / stretch), F.lit(-2**62)).alias("part"), size_in_tokens(F.col("text")).alias("size"))
+        "conv", "turn", "role", "text", F.coalesce(F.floor(F.col("turn") / stretch), F.lit(-2**62)).alias("part"),
+        F.coalesce("counted", size_in_tokens(F.col("text"))).alias("size"))
     # What precedes each stretch, and the system turn if the conversation opens with one.
     order = F.struct("turn", "role", "text")
     parts = Window.partitionBy("conv").orderBy("part")

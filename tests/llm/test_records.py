@@ -95,3 +95,13 @@ def test_top_k_equals_brute_force(spark):
             expected |= {(q, r): (i, -s) for r, (s, i) in enumerate(best, 1)}
     assert got == expected
     assert top_k.top_k(table.limit(0), table).count() == 0
+
+
+def test_chat_windows_keep_to_given_token_counts(spark):
+    from cumulus.llm import chat
+
+    # Made-up turns whose real token counts are far above the estimate.
+    turns = spark.createDataFrame([(1, i, "user", "\U0001f9ff" * 9, 500) for i in range(12)], "conv_id long, turn int, role string, text string, n int")
+    rows = chat.windows(turns, tokens_col="n").collect()
+    assert len(rows) > 1 and all(r["tokens"] <= 2048 and r["tokens"] == 500 * r["text"].count(chat.START) for r in rows)
+    assert sum(r["text"].count(chat.START) - r["repeated"] for r in rows) == 12
