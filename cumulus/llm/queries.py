@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import mixing, packing, simhash, suffix_dedup, top_k, toxicity, vector_join
+from cumulus.llm import centroids, mixing, packing, simhash, suffix_dedup, top_k, toxicity, vector_join
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -85,3 +86,16 @@ def pack_mixed_documents(docs: DataFrame, vocabulary: str | None = None, slots:
     pieces = packing.token_pieces(placed, vocabulary, "doc").select(
         "doc.*", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", F.floor(F.col("doc.mix_slot") / slots).alias("stretch"))
     return packing.pack_in_order(pieces, "stretch", ["mix_slot", "mix_place", "start"]).drop("stretch", "mix_slot", "mix_place")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in eight clusters, with each vector's squared distance and the quality of its cluster and of all."""
+    vectors = _table(spark, folder, "embeddings")
+    start = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")), 256)
+    found = centroids.fit(vectors, start, k=8, dims=64, rounds=10)
+    long = lambda n: F.lit(n if n < 2**63 else None).cast("long")
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.at]
+    of_cluster = lambda values, kind: F.element_at(F.array(*values).cast(f"array<{kind}>"), F.col("cluster") + 1)
+    return centroids.assign(vectors, found.at, dims=64).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", of_cluster([long(n) for n in found.inertia], "long").alias("cluster_inertia"),
+        long(sum(found.inertia)).alias("inertia"), of_cluster([F.lit(d) for d in digests], "string").alias("centroid_sha256"))
