@@ -8,9 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import centroids, mixing, packing, simhash, suffix_dedup, top_k, toxicity, vector_join
+from cumulus.llm import bpe, centroids, mixing, packing, simhash, suffix_dedup, top_k, toxicity, vector_join
 
 RANKS = "byte_bpe_50k.tiktoken"
+WORDS = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +100,12 @@ def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return centroids.assign(vectors, found.at, dims=64).select(
         F.col("id").alias("vec_id"), "cluster", "distance", of_cluster([long(n) for n in found.inertia], "long").alias("cluster_inertia"),
         long(sum(found.inertia)).alias("inertia"), of_cluster([F.lit(d) for d in digests], "string").alias("centroid_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text that they decode to."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], WORDS)
+    ids = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return bpe.decode(ids, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
