@@ -95,9 +95,11 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_
     `weights` maps sources to target weights, of any scale.  Without it a source weighs its number of documents to the
     power `temperature`, which lifts small sources.  Those after the `named_sources` largest have the sum of their
     weights together and take turns by their own weights.  Sources that `weights` does not name share one more part of
-    the mix as if they were one source.  A null source is a source like any other.  Nothing is dropped or repeated.  The order inside a source is that of a hash of `by`.
+    the mix as if they were one source.  A null source is a source like any other.  Columns named
+    `mix_slot` or `mix_place` give way to the new ones.  Nothing is dropped or repeated.  The order inside a source is that of a hash of `by`.
     """
     spark: SparkSession = docs.sparkSession
+    docs = docs.drop("mix_slot", "mix_place")
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.orderBy(F.desc("n"), "source")
     if weights is None:

@@ -72,15 +72,16 @@ def _cuts(placed: DataFrame, shards: int) -> list[tuple]:
     return [(s, [t for t, _ in parts], [bounds[s, i] for i in range(len(parts) - 1)]) for s, parts in flow.items()]
 
 
-def reshard(spark: SparkSession, folder: str, out: str, shards: int, size: Column, by: list[str]) -> DataFrame:
+def reshard(spark: SparkSession, folder: str, out: str, shards: int, size: Column, by: list[str],
+            schema: T.StructType | None = None) -> DataFrame:
     """Spread the rows of `folder` over shards 0 to shards - 1 of nearly equal `size`, moving as little as possible.
 
     `folder` holds Parquet files by `shard=<number>`; rows of shards that give rows away are written to `out` in the same
     layout.  Returns all rows with their new `shard`, read from both folders; nothing in `folder` is changed.
     `by` names columns that tell rows apart; rows equal in all of them move together.  Sizes are positive whole numbers.
-    An empty folder gives an empty table.
+    With a `schema`, which a folder without files can't tell, an empty folder gives an empty table.
     """
-    old = spark.read.parquet(folder)
+    old = (spark.read.schema(schema) if schema else spark.read).parquet(folder)
     whole = F.struct(*[c for c in old.columns if c != "shard"])
     placed = old.select(whole.alias("row"), "shard", size.cast("long").alias("size"), F.xxhash64(*by).alias("hash")).withColumns({
         "scale": -F.floor(F.log2(F.greatest("size", F.lit(1)))), "slice": F.pmod("hash", F.lit(SLICES)).cast("int")})

@@ -188,15 +188,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _version(text: Column) -> Column:
-    """Tells texts under one id apart."""
-    return F.xxhash64(text.cast("string"))
+    """Tells texts under one id apart; never 0."""
+    return F.coalesce(F.nullif(F.xxhash64(text.cast("string")), F.lit(0)), F.lit(1))
 
 
 def _passages(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """repeated_passages with the `version` of the text that each row is about."""
+    """repeated_passages with the `version` of the text that each row is about: 0 where its id stands in one row only."""
     scratch = Scratch(docs.sparkSession, "suffixes")
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc"), _version(F.col(text_col)).alias("version"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    # Stored, so that its size is known and an empty or small table is sent to the documents.
+    twice = scratch.store(rows.groupBy("doc").count().where("count > 1").select("doc", F.lit(True).alias("again")))
+    texts = rows.join(twice, "doc", "left").select("doc", F.when(F.col("again"), _version(F.col("text"))).otherwise(0).alias("version"), "text")
     selected = scratch.store(_select(texts, min_words))
     # Stored, so that the join below reads plain rows on both sides and Spark can split a head that fills many of them.
     frequent = scratch.store(selected.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head"))
@@ -222,18 +224,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     space is left had only repeated text and goes; a document that was empty or null before stays.
     Other columns are untouched.
     """
-    spans = _passages(docs, id_col, text_col, min_words).groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    spans = _passages(docs, id_col, text_col, min_words).groupBy("doc", "version").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return texts.combine(spans, without)
 
-    joined = docs.join(spans, (docs[id_col] == spans["_doc"]) & (_version(docs[text_col]) == spans["_version"]), "left")
-    left = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(cut(F.col(text_col), F.col("_spans")))
-    return (joined.withColumn("_left", left)
-            .where(F.col("_spans").isNull() | F.col("_left").rlike(r"[^ \t\n\x0B\f\r]"))
-            .select(*[F.col("_left").alias(text_col) if c == text_col else docs[c] for c in docs.columns]))
+    rows = docs.select(F.struct("*").alias("row"))  # one column, so that no name can clash
+    text = F.col("row")[text_col]
+    same = (F.col("row")[id_col] == F.col("doc")) & F.col("version").isin(F.lit(0), _version(text))
+    joined = rows.join(spans, same, "left")
+    left = F.when(F.col("spans").isNull(), text).otherwise(cut(text, F.col("spans")))
+    return (joined.withColumn("left", left)
+            .where(F.col("spans").isNull() | F.col("left").rlike(r"[^ \t\n\x0B\f\r]"))
+            .select(*[(F.col("left") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]))
 
 
 def without(text: str | None, spans) -> str | None:

@@ -16,6 +16,8 @@ import tiktoken
 
 from cumulus.llm.words import SPACE, layout
 
+#: The vocabulary's one control token; its id follows those of the ranks.
+CONTROL = "<|endoftext|>"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -24,9 +26,11 @@ def vocabulary(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder of a rank file, and each token's length in bytes.  Read once per process."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+    control = max(ranks.values()) + 1
+    lengths = np.zeros(control + 1, np.int64)
     lengths[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    lengths[control] = len(CONTROL)
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={CONTROL: control}), lengths
 
 
 def _parts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -45,10 +49,10 @@ def _encode_distinct(parts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray
     first, last = data[offsets[:-1]], data[offsets[1:] - 1]
     plain = (first == 32) & (np.diff(offsets) > 1) & (last < 128) & ~SPACE[last] & ~SPACE[data[np.minimum(offsets[:-1] + 1, len(data) - 1)]]
     joined, ends = layout(parts.filter(pa.array(plain)))
-    ids = encoder.encode_to_numpy(joined.tobytes().decode("utf-8", "replace"), disallowed_special=())
+    ids = encoder.encode_to_numpy(joined.tobytes().decode("utf-8", "replace"), allowed_special="all")
     counts = np.zeros(len(parts), np.int64)
     counts[plain] = np.diff(np.searchsorted(np.cumsum(lengths[ids]), ends[1:]) + 1, prepend=0)
-    alone = [encoder.encode_ordinary(p.decode("utf-8", "replace")) for p in parts.filter(pa.array(~plain)).to_pylist()]
+    alone = [encoder.encode(p.decode("utf-8", "replace"), allowed_special="all") for p in parts.filter(pa.array(~plain)).to_pylist()]
     counts[~plain] = [len(x) for x in alone]
     out = np.empty(counts.sum(), np.uint32)
     of_plain = np.repeat(plain, counts)
@@ -60,7 +64,7 @@ def _encode_distinct(parts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray
 def encode(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each text closed by `end_id`, and where each text's ids start.
 
-    Control strings inside a text are ordinary text.  A null text has no ids but the closing one.
+    The control string inside a text is read as its token.  A null text has no ids but the closing one.
     """
     data, offsets = layout(texts)
     starts = _parts(data, offsets) if len(data) else np.zeros(0, np.int64)

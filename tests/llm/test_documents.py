@@ -16,7 +16,8 @@ from cumulus.llm.tokens import encode
 from pyspark.sql import functions as F
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-SCHEMA = "doc_id long, text string, source string, _hash string, row string"
+OTHERS = ("_hash", "row", "_left", "_spans", "left", "version", "mix_slot", "_toxicity", "toxicity")
+SCHEMA = "doc_id long, text string, source string, " + ", ".join(f"{name} string" for name in OTHERS)
 
 
 def words(n, seed, vocabulary=5000):
@@ -25,9 +26,9 @@ def words(n, seed, vocabulary=5000):
 
 
 def table(spark, texts, ids=None):
-    """Documents with two further columns whose names the operators use inside."""
+    """Documents with further columns, whose names are common or used by operators inside."""
     ids = ids or range(1, len(texts) + 1)
-    return spark.createDataFrame([(i, t, "ab"[k % 2] if k % 5 else None, "x", "y") for k, (i, t) in enumerate(zip(ids, texts))], SCHEMA)
+    return spark.createDataFrame([(i, t, "ab"[k % 2] if k % 5 else None, *OTHERS) for k, (i, t) in enumerate(zip(ids, texts))], SCHEMA)
 
 
 ODD = [None, "", " \n ", "One", "one two", "é ß x  y", "z" * 30000, "same text here now", "same text here now"]
@@ -37,7 +38,7 @@ def test_token_ids_equal_the_published_tokenizer():
     from tokenizers import Tokenizer
 
     one = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [*ODD, "it's 12 34 ,, don't", "a \n b\t\tc ", "　 x  y", " ".join(words(300, 1))]
+    texts = [*ODD, "a  <|endoftext|> b<|endoftext|><|endoftext", "<|endoftext|>", "it's 12 34 ,, don't", "a \n b\t\tc ", "　 x  y", " ".join(words(300, 1))]
     ids, starts = encode(pa.array(texts), VOCABULARY, 1)
     for i, text in enumerate(texts):
         assert ids[starts[i]:starts[i + 1]].tolist() == [*one.encode(text or "", add_special_tokens=False).ids, 1]
@@ -149,6 +150,23 @@ def test_reshard_evens_sizes_and_moves_the_fewest_bytes(spark, tmp_path):
     assert gained <= sum(max(0, n - mean) for n in before.values()) + 4000
 
 
+def test_reshard_of_an_empty_table_is_empty(spark, tmp_path):
+    docs = table(spark, ["a"]).withColumn("shard", F.lit(0)).limit(0)
+    docs.write.partitionBy("shard").parquet(f"{tmp_path}/old")
+    assert resharding.reshard(spark, f"{tmp_path}/old", f"{tmp_path}/new", 4, F.lit(1), ["doc_id"], docs.schema).count() == 0
+
+
+def test_clean_documents_keep_all_their_columns(spark, tmp_path):
+    # Made-up insults stand for toxic text.
+    docs = table(spark, [" ".join([*words(40, s, 300), *(["clodhead"] if s % 2 else []), *words(20, s + 999, 300)]) for s in range(360)])
+    labels = docs.select("doc_id", F.pmod(F.col("doc_id") + 1, F.lit(2)).cast("int").alias("toxic"), F.lit(1).alias("quality"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.clean(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert {r["doc_id"] for r in rows} == set(range(1, 361, 2)) and all(tuple(r[3:]) == OTHERS for r in rows)
+
+
 def brute_print(text):
     parts = "".join(c.lower() if c.isascii() else c for c in text or "").encode().split()
     shingles = [b" ".join(parts[i:i + 3]) for i in range(max(1, len(parts) - 2))] if parts else []
