@@ -81,6 +81,7 @@ def _build(spark: SparkSession, folder: str, fp: str) -> jobs.CleanTables:
     built = jobs.build_clean_tables(_raw(spark, folder), run)
     # The build folder is marked complete last, after all its tables.
     mark_complete(spark, run)
+    serving.follow(lasting_path(spark, folder, "serving"), built.clean)
     _STORED[f"{spark.sparkContext.applicationId}:{fp}"] = built
     return built
 

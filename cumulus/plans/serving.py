@@ -1,7 +1,7 @@
 """Serving datasets that outlast the session that published them.
 
-Published are the tables that the datasets are made from; a dataset is worked out when it is read.
-So a later session reads every dataset by name, and sees a new clean panel as soon as it is stored.
+Published are the tables that the datasets are made from.  The datasets are SQL views over them, which look for the newest
+tables at every read: a view that is open while the clean panel is built anew shows the new panel from then on.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators import panel
-from cumulus.plans.jobs import serving_datasets
+from cumulus.plans.serving_views import VIEWS, statement
 from cumulus.plans.versioned import VersionedTable
 
 TABLES = ("clean_panel", "localities", "state_population")
@@ -24,14 +23,23 @@ def publish(path: str, clean: DataFrame, localities: DataFrame, state_population
         VersionedTable(rows.sparkSession, f"{path}/{name}").replace(rows)
 
 
-def attach(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """Make the datasets published under `path` views of this session, and return them by name."""
-    clean, localities, states = (VersionedTable(spark, f"{path}/{name}").read() for name in TABLES)
-    views = serving_datasets(clean, localities, states)
-    views["daily_deltas"] = panel.daily_deltas(clean)
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return views
+def follow(path: str, clean: DataFrame) -> None:
+    """Give the views over `path`, if there are any, a newly built panel."""
+    table = VersionedTable(clean.sparkSession, f"{path}/{TABLES[0]}")
+    if table.exists():
+        table.replace(clean)
+
+
+def attach(spark: SparkSession, path: str, lasting: bool = False) -> dict[str, DataFrame]:
+    """Create the views over the tables published under `path`, and return them by name.
+
+    They belong to this session, or with `lasting` to the catalog's current database: where the catalog outlasts
+    the session, later ones and other programs read them by name without calling anything here.
+    """
+    sources = [VersionedTable(spark, f"{path}/{name}").query() for name in TABLES]
+    for name in VIEWS:
+        spark.sql(statement(name, *sources, lasting=lasting))
+    return {name: spark.table(name) for name in VIEWS}
 
 
 def describe(views: dict[str, DataFrame]) -> DataFrame:

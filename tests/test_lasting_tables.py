@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import merge, waves
 from cumulus.plans import deliveries, jobs, queries, serving
-from cumulus.plans.versioned import VersionedTable
+from cumulus.plans.versioned import VersionedTable, lasting_path
 from cumulus.sources.panel_csv import CSV_OPTIONS, PANEL_SCHEMA
 
 
@@ -51,18 +51,47 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert table.read().count() == 3
 
 
-def test_published_datasets_outlast_the_session(spark, odd, tmp_path):
+def test_published_views_equal_the_datasets(spark, odd, tmp_path):
     clean, places, states = queries._clean(spark, odd), queries._localities(spark, odd), queries._state_population(spark, odd)
     serving.publish(str(tmp_path), clean, places, states)
-    later = spark.newSession()
-    serving.attach(later, str(tmp_path))
-    assert _rows(later.table("fact_view")) == _rows(queries.fact_view(spark, odd))
-    assert _rows(later.table("daily_deltas")) == _rows(queries.daily_deltas(spark, odd))
-    VersionedTable(spark, f"{tmp_path}/clean_panel").replace(clean.limit(5))
-    views = serving.attach(later, str(tmp_path))
-    assert later.table("daily_deltas").count() == 5
-    described = serving.describe({"daily_deltas": views["daily_deltas"]}).where("column_name = 'cases'").first()
+    views = serving.attach(spark.newSession(), str(tmp_path))
+    datasets = {**jobs.serving_datasets(clean, places, states), "daily_deltas": queries.daily_deltas(spark, odd)}
+    assert set(views) == set(datasets)
+    for name, rows in datasets.items():
+        assert views[name].dtypes == rows.dtypes, name
+        assert _rows(views[name]) == _rows(rows), name
+
+
+def test_open_views_follow_the_stored_panel(spark, odd, tmp_path):
+    serving.publish(str(tmp_path), queries._clean(spark, odd), queries._localities(spark, odd), queries._state_population(spark, odd))
+    spark.sql("CREATE DATABASE dashboards")
+    publisher, reader = spark.newSession(), spark.newSession()
+    publisher.sql("USE dashboards")
+    serving.attach(publisher, str(tmp_path), lasting=True)
+    serving.attach(publisher, str(tmp_path))
+    # The reader has called nothing; it knows the views from the catalog.
+    before = reader.table("dashboards.daily_deltas").count()
+    serving.follow(str(tmp_path), queries._clean(spark, odd).limit(5))
+    assert before > 5 == reader.table("dashboards.daily_deltas").count() == publisher.table("daily_deltas").count()
+    described = serving.describe({"daily_deltas": publisher.table("daily_deltas")}).where("column_name = 'cases'").first()
     assert tuple(described) == ("daily_deltas", "cases", "decimal(20,1)", 5, 0)
+    # A write that stops before it is named complete changes nothing.
+    queries._clean(spark, odd).limit(9).write.parquet(f"{tmp_path}/clean_panel/rows/table_version=3")
+    assert reader.table("dashboards.daily_deltas").count() == 5
+
+
+def test_a_new_build_reaches_published_views(spark, odd, monkeypatch):
+    queries.serving_catalog(spark, odd)
+    views = serving.attach(spark.newSession(), lasting_path(spark, odd, "serving"))
+    session = views["fact_view"].sparkSession
+    n_rows = session.table("daily_deltas").count()
+    build = jobs.build_clean_tables
+    monkeypatch.setattr(jobs, "build_clean_tables", lambda raw, run: build(raw.where("locality_id % 2 = 0"), run))
+    built = queries.build_clean_panel(spark, odd).count()
+    assert 0 < built < n_rows and session.table("daily_deltas").count() == built
+    monkeypatch.undo()
+    queries.build_clean_panel(spark, odd)
+    assert session.table("daily_deltas").count() == n_rows
 
 
 def _waves_by_hand(days):
