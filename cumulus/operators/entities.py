@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cumulus import schema as S
 from cumulus.functions import exact_mean, exact_ratio
 from cumulus.operators.panel import latest_rows, state_daily_panel
-from cumulus.operators.ranking import rank_descending
+from cumulus.operators.ranking import add_ranks
 
 PER_100K = 100_000
 # Sums of running totals keep the type of a first-level sum of decimal(20, 1).
@@ -147,7 +147,7 @@ def fatality_ranking(clean: DataFrame) -> DataFrame:
         S.KEY, S.STATE, S.REGION, S.CASES, S.DEATHS,
         exact_ratio(S.DEATHS, S.CASES, 100, 2).alias("fatality_pct"),
         _rate_key(S.DEATHS, S.CASES).alias("_ratio"))
-    ranked = rank_descending(latest, "_ratio", "fatality_rank")
+    ranked = add_ranks(latest, fatality_rank="_ratio")
     return ranked.select(S.KEY, S.STATE, S.REGION, S.CASES, S.DEATHS, "fatality_pct", "fatality_rank")
 
 
@@ -209,7 +209,7 @@ def locality_per_capita_ranking(clean: DataFrame, localities: DataFrame) -> Data
         exact_ratio(S.DEATHS, "population", PER_100K, 1).alias("deaths_per_100k"),
         _rate_key(S.CASES, "population").alias("_cr"),
         _rate_key(S.DEATHS, "population").alias("_dr"))
-    ranked = rank_descending(rank_descending(rated, "_cr", "cases_rank"), "_dr", "deaths_rank")
+    ranked = add_ranks(rated, cases_rank="_cr", deaths_rank="_dr")
     return ranked.select(S.KEY, S.STATE, "population", "cases_per_100k", "deaths_per_100k",
                          "cases_rank", "deaths_rank")
 

@@ -1,22 +1,12 @@
 """rank() over a whole table without funnelling it through one task.
 
-A window with an ORDER BY and no PARTITION BY sorts every row in a single
-task.  For entity-level rankings (one row per locality) that task grows with
-the data, so the rank is computed from value counts instead:
+A window with an ORDER BY and no PARTITION BY sorts every row in a single task.  For
+entity-level rankings (one row per locality) that task grows with the data.  Here rows are stored once, sorted
+into ranges of similar size, and ranked within their range; the ranges' row counts then say where each range starts.
 
-1. count rows per distinct value (partial aggregation folds a hot value,
-   such as a rate shared by a third of all rows, into one row);
-2. cut the distinct values into range buckets at approximate quantiles (a
-   scalar subquery), so every bucket holds a similar number of distinct values;
-3. per bucket, sum the counts (one row per bucket) and turn those sums into
-   offsets with a window over the few bucket rows;
-4. inside each bucket, a window over its distinct values gives the number of
-   rows with a greater value;
-5. rank = 1 + rows in higher buckets + greater rows in the same bucket, joined
-   back to the rows on the value.
-
-The result equals rank() ordered by the value descending with nulls last:
-ties share a rank and leave a gap.
+A row number takes part in the sort, so a value that a third of all rows share spreads over several ranges.
+Its rows all get the place of the first of them, which may lie in an earlier range.  What is sent to every
+task is one row per range.  The result equals rank() ordered by the value descending with nulls last.
 """
 
 from __future__ import annotations
@@ -24,41 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.plans.storage import new_run_dir
+
+
+def add_ranks(df: DataFrame, **ranks: str) -> DataFrame:
+    """Add a column for each of `ranks` (name=value column): the value's rank over all rows, descending, nulls last.
+
+    `df` is read once and stored in the shared folder, where the sorted rows are kept too.
+    """
+    folder = new_run_dir(df.sparkSession, label="ranks")
+    rows = _stored(df.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+    for name, value in ranks.items():
+        rows = _ranked(rows, value, name, f"{folder}/by-{name}")
+    return rows.drop("_row")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
-def rank_descending(df: DataFrame, value_col: str, rank_col: str,
-                    buckets: int | None = None) -> DataFrame:
-    """Add `rank_col`: rank of `value_col` over all rows, descending, nulls last."""
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
-    v = F.col(value_col)
-    counts = df.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    probs = [i / buckets for i in range(1, buckets)]
-    # Cut points at approximate quantiles of the distinct values, as a scalar
-    # subquery: planned once, never collected by hand.
-    cuts = counts.agg(F.percentile_approx("_v", probs, 10_000).cast("array<double>")).scalar()
-    # Bucket = number of distinct cut points below the value: the value's
-    # 1-based position in the sorted union of the cut points and itself, minus
-    # one.  Equal values share a bucket; a greater value never has a lower one.
-    own = F.array(F.col("_v").cast("double"))
-    bucket = F.array_position(F.sort_array(F.array_union(F.coalesce(cuts, own), own)),
-                              F.col("_v").cast("double")) - 1
-    counts = counts.withColumn("_bucket", bucket)
-    per_bucket = counts.groupBy("_bucket").agg(F.sum("_n").alias("_bn"))
-    # One row per bucket, so this global window is small by construction.
-    # Higher buckets hold greater values and come first in a descending rank.
-    before = Window.partitionBy().orderBy(F.col("_bucket").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_bucket", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_bucket").orderBy(F.col("_v").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked_values = (counts.join(F.broadcast(offsets), "_bucket")
-                     .select("_v", (F.lit(1) + F.col("_off")
-                                    + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-                             .cast("int").alias(rank_col)))
-    n_ranked = counts.agg(F.sum("_n")).scalar()
-    joined = df.join(ranked_values, v == F.col("_v"), "left")
-    return joined.withColumn(
-        rank_col,
-        F.when(v.isNull(), (F.coalesce(n_ranked, F.lit(0)) + 1).cast("int")).otherwise(F.col(rank_col)),
-    ).drop("_v")
+def _ranked(rows: DataFrame, value: str, name: str, path: str) -> DataFrame:
+    falling = F.col(value).desc_nulls_last()
+    ranges = _stored(rows.repartitionByRange(falling, F.col("_row")).withColumn("_range", F.spark_partition_id()), path)
+    inside = ranges.withColumn("_inside", F.rank().over(Window.partitionBy("_range").orderBy(falling)))
+    key = F.struct(F.col(value).isNotNull(), F.col(value))
+    edges = inside.groupBy("_range").agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("first"), F.min(key).alias("last"),
+                                         F.max("_inside").alias("last_inside"))
+    # One row per range, so these windows are small by construction.
+    order = Window.partitionBy().orderBy("_range")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select("_range", "first", "last", "last_inside", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"),
+                         F.coalesce(F.col("first") == F.lag("last").over(order), F.lit(False)).alias("goes_on"))
+    begun = F.when(~(F.col("goes_on") & (F.col("first") == F.col("last"))), F.col("_start") + F.col("last_inside"))
+    edges = edges.withColumn("begun", begun).select(
+        "_range", "_start", F.when(F.col("goes_on"), F.last("begun", ignorenulls=True).over(before)).otherwise(F.col("_start") + 1).alias("_first"))
+    place = F.when(F.col("_inside") == 1, F.col("_first")).otherwise(F.col("_start") + F.col("_inside"))
+    return inside.join(F.broadcast(edges), "_range").select(*rows.columns, place.cast("int").alias(name))
