@@ -17,6 +17,8 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import compress
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from cumulus.llm.words import SPACE, Words, layout, slices
 
+#: Bytes of text that are encoded together.  Each distinct word is split and merged once for all of them.
+_WINDOW = 1 << 22
+
 
 def lookahead(merges: list[tuple[str, str]], end_of_word: str = "") -> int:
     """How many characters after a place decide, at most, whether a token ends there.  Parts must be made before they are used."""
@@ -61,9 +66,16 @@ class Codec:
         self.vocabulary = {**model["vocab"], **self.controls}
         self.cut = re.compile("|".join(map(re.escape, sorted(self.controls, key=len, reverse=True))) or r"(?!)")
         self.bytewise = (described.get("decoder") or {}).get("type") == "ByteLevel"
-        # Most words of a text are short and come again; many differ only in case or in the marks around them.
-        self.short_word = lru_cache(maxsize=1 << 17)(self.word)
-        self.short_ids = lru_cache(maxsize=1 << 17)(lambda word: [*self.ids(word)])
+        # The same as arrays, to merge many short words at once: a pair of ids is one number, and the list is sorted by it.
+        number = lambda token: self.vocabulary.get(token, -1)
+        known = sorted((number(a) << 32 | number(b), i, number(a + b)) for (a, b), i in self.rank.items())
+        self.pairs, self.places, made = (np.array(column, np.int64) for column in zip(*known))
+        self.made = np.empty_like(made)
+        self.made[self.places] = made
+        # Where the file itself keeps a run of plain letters together, in lower case, such words need no further preparation.
+        self.plain_words = [*self.split(ascii_letters)] == [ascii_letters.lower()]
+        letters = [chr(n) for n in range(512)]  # the characters that stand for bytes are among these
+        self.inner, self.last = np.array([[number(c) for c in letters], [number(c + self.end) for c in letters]])
 
     def merged(self, units: list[str]) -> list[str]:
         """Units after all merges, the earliest of the list first and each from left to right."""
@@ -97,8 +109,56 @@ class Codec:
                 start += len(token)
         yield from self.merged([*word[start:-1], word[-1] + self.end])
 
-    def ids(self, word: str) -> Iterator[int]:
-        return (self.vocabulary[t] for t in self.tokens(word) if t in self.vocabulary)
+    def merged_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many short prepared words in a row, and how many each has: in each step, every word takes its earliest merge."""
+        text = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        token = np.where(np.diff(word, append=-1) != 0, self.last[text], self.inner[text])
+        never, done = len(self.pairs), []
+        while len(word):
+            pair = token[:-1] << 32 | token[1:]
+            found = np.minimum(np.searchsorted(self.pairs, pair), never - 1)
+            place = np.append(np.where((self.pairs[found] == pair) & (word[1:] == word[:-1]), self.places[found], never), never)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            first = np.repeat(np.minimum.reduceat(place, starts), np.diff(starts, append=len(word)))
+            chosen = (place == first) & (first < never)
+            # Of pairs that overlap, as in three equal tokens, those count that an earlier one has left whole.
+            index = np.arange(len(word))
+            run = index - np.maximum.accumulate(np.where(chosen, -1, index))
+            chosen &= run % 2 == 1
+            token = np.where(chosen, self.made[np.minimum(place, never - 1)], token)
+            gone = np.append(False, chosen[:-1])
+            ended = first == never
+            done.append((word[ended], token[ended]))
+            left = ~(gone | ended)
+            word, token = word[left], token[left]
+        word, token = (np.concatenate(x) for x in zip((np.zeros(0, np.int64),) * 2, *done))
+        word, token = word[token >= 0], token[token >= 0]
+        return token[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+    def parts(self, raws: list[bytes], short: int = 64) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many pieces of text without white space in a row, and how many each has."""
+        texts = [raw.decode("utf-8", "replace") for raw in raws]
+        ready = np.array([self.plain_words and t.isascii() and t.isalpha() and len(t) < short for t in texts], bool)
+        mixed = np.array([not r and len(t) < short and len(t.split()) == 1 and not self.cut.search(t) for t, r in zip(texts, ready)], bool)
+        joined = " ".join(compress(texts, mixed))
+        joined = self.prepare.normalizer.normalize_str(joined) if self.prepare.normalizer else joined
+        gaps = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == 32)
+        words = self.prepare.pre_tokenizer.pre_tokenize_str(joined)
+        numbers: dict[str, int] = {}
+        number = lambda some: np.array([numbers.setdefault(w, len(numbers)) for w in some], np.int64)
+        whole, within = number(t.lower() for t in compress(texts, ready)), number(w for w, _ in words)
+        flat, counts = self.merged_together(list(numbers))
+        part = np.searchsorted(gaps, np.array([at[0] for _, at in words], np.int64))
+        others = [self.word(raw) for raw in compress(raws, ~(ready | mixed))]
+        sizes = np.zeros(len(raws), np.int64)
+        sizes[ready] = counts[whole]
+        sizes[mixed] = np.bincount(part, counts[within], minlength=int(mixed.sum()))
+        sizes[~(ready | mixed)] = [len(ids) for ids in others]
+        ids = np.empty(sizes.sum(), np.int32)
+        ids[np.repeat(ready, sizes)], ids[np.repeat(mixed, sizes)] = _taken(flat, counts, whole), _taken(flat, counts, within)
+        ids[np.repeat(~(ready | mixed), sizes)] = [i for x in others for i in x]
+        return ids, sizes
 
     def split(self, text: str, size: int = 1 << 16) -> Iterator[str]:
         """The words of a text without white space, prepared for merging, from parts of about `size` characters."""
@@ -123,8 +183,7 @@ class Codec:
         text, ids, start = raw.decode("utf-8", "replace"), [], 0
         for control in [*self.cut.finditer(text), None]:
             between = text[start:control.start() if control else None]
-            for word in self.split(between):
-                ids += self.short_ids(word) if len(word) < 64 else self.ids(word)
+            ids += [self.vocabulary[t] for w in self.split(between) for t in self.tokens(w) if t in self.vocabulary]
             if control:
                 ids.append(self.controls[control[0]])
                 start = control.end()
@@ -135,22 +194,27 @@ class Codec:
         found, counts = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
         for rows, pieces in _windows(texts):
             words = Words(pieces)
-            bounds = np.unique(np.concatenate([words.offsets, words.starts])).astype(np.int32)
+            begins = np.zeros(len(words.data) + 1, bool)
+            begins[words.offsets], begins[words.starts] = True, True
+            bounds = np.flatnonzero(begins).astype(np.int32)
             parts = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(words.data)])
             coded = parts.dictionary_encode()
-            distinct = [self.short_word(raw) if len(raw) < 64 else self.word(raw) for raw in (p.strip() for p in coded.dictionary.to_pylist())]
-            sizes = np.array([len(ids) for ids in distinct], np.int64)
-            flat = np.fromiter((i for ids in distinct for i in ids), np.int32, sizes.sum())
+            ids, sizes = self.parts([p.strip() for p in coded.dictionary.to_pylist()])
             which = np.asarray(coded.indices)
-            each = sizes[which]
-            ends = np.cumsum(each)
-            found.append(flat[np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - each), each) + np.arange(each.sum())])
+            found.append(_taken(ids, sizes, which))
             owner = rows[np.searchsorted(words.offsets, bounds[:-1], side="right") - 1]
-            np.add.at(counts, owner, each)
+            np.add.at(counts, owner, sizes[which])
         return np.concatenate(found), np.append(0, np.cumsum(counts))
 
 
-def _windows(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, pa.Array]]:
+def _taken(values: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The runs of `values`, of the given sizes, that `which` asks for, in a row."""
+    each = sizes[which]
+    ends = np.cumsum(each)
+    return values[np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - each), each) + np.arange(each.sum())]
+
+
+def _windows(texts: pa.Array, most: int = _WINDOW) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """Texts in parts of about `most` bytes, with their row numbers.  A longer text is cut before white space."""
     data, offsets = layout(texts)
     cuts, pieces = [offsets], np.ones(len(texts), np.int64)
@@ -180,7 +244,7 @@ class Decoder:
         self.text, self.begun = codecs.getincrementaldecoder("utf-8")("replace"), False
 
     def feed(self, ids: list[int], last: bool = False) -> str:
-        known = [piece for piece in map(self.pieces.get, ids) if piece is not None]
+        known = [*filter(None, map(self.pieces.get, ids))]
         lead = self.gap if self.begun and known else b""
         self.begun = self.begun or bool(known)
         return self.text.decode(lead + self.gap.join(known), last)
@@ -216,7 +280,7 @@ def encode(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, _WINDOW):
                 ids, starts = codec(vocabulary).encode(part.column(text_col))
                 yield _with(part.drop_columns([text_col]), ids_col, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32())))
 
@@ -234,7 +298,7 @@ def decode(df: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str =
     def text(ids: pa.ListScalar) -> str:
         decoder, values = Decoder(codec(vocabulary)), ids.values
         parts = range(0, len(values) if values is not None else 0, window)
-        return "".join([*(decoder.feed(values.slice(at, window).to_pylist()) for at in parts), decoder.feed([], last=True)])
+        return "".join([*(decoder.feed(values.slice(at, window).to_numpy(zero_copy_only=False).tolist()) for at in parts), decoder.feed([], last=True)])
 
     return df.mapInArrow(read, _schema(df, text_col, text_col, T.StringType()))
 
