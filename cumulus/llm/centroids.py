@@ -91,7 +91,7 @@ def _parsed(clusters: list[int], sums: list[str]) -> Iterator[tuple[int, list[in
     return ((c, [int(v) for v in s.split()]) for c, s in zip(clusters, sums))
 
 
-def _totals(vectors: DataFrame, centroids: list[list[int]], scale: int, combiners: int = 32) -> dict[int, list[int]]:
+def _totals(vectors: DataFrame, centroids: list[list[int]], scale: int, combiners: int = 8) -> dict[int, list[int]]:
     """For each centroid that has vectors: their sums by component, squared distances and number.
 
     A task sends one row per centroid, a fixed number of tasks adds those up, and their few rows are added here.
