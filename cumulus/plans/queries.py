@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus import schema as S
-from cumulus.operators import advanced, audits, entities, merge, panel, trends, united, waves
-from cumulus.plans import deliveries, jobs, serving
+from cumulus.operators import (advanced, audits, correlation, cube, dense, entities, history, merge, panel, trends, united,
+                               wave_lags, waves)
+from cumulus.plans import deliveries, jobs, repairs, serving
 from cumulus.plans.storage import (input_fingerprint, is_complete, list_complete, mark_complete, new_run_dir,
-                                    read_stage, shared_root)
+                                    read_stage, shared_root, write_stage)
 from cumulus.plans.versioned import VersionedTable, lasting_path
 from cumulus.sources import tables
 from cumulus.sources.lines import accepted_lines
@@ -86,6 +87,13 @@ def _build(spark: SparkSession, folder: str, fp: str) -> jobs.CleanTables:
     return built
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """`rows` stored in a new run folder, for steps that read them more than once."""
+    path = f"{new_run_dir(rows.sparkSession, label=name)}/rows"
+    write_stage(rows, path)
+    return read_stage(rows.sparkSession, path, rows.schema)
+
+
 def _localities(spark, folder):
     return tables.read_localities(spark, folder)
 
@@ -435,6 +443,32 @@ def serving_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return serving.describe(serving.attach(spark.newSession(), path))
 
 
+def dense_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean panel without missing days, replacing the previous one."""
+    return VersionedTable(spark, lasting_path(spark, folder, "dense_panel")).replace(dense.dense_panel(_current(spark, folder)))
+
+
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of each locality's day with its time; `history.totals_at` reads it as of a moment."""
+    return VersionedTable(spark, lasting_path(spark, folder, "report_history")).replace(history.report_history(_accepted(spark, folder)))
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard's figures for every area and period, replacing the previous ones."""
+    days = _written(cube.area_days(_clean(spark, folder)), "area-days")
+    return VersionedTable(spark, lasting_path(spark, folder, "dashboard_cube")).replace(
+        cube.dashboard_cube(days, _state_population(spark, folder)))
+
+
+def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring repairable rejected reports and lines into a stored unified panel; returns the rows that changed."""
+    parsed, rejected = jobs.ingest_lines_and_store(tables.read_report_lines(spark, folder), new_run_dir(spark, label="lines"))
+    lines, stored = accepted_lines(parsed), _stored(spark, folder)
+    before = _written(united.unified_panel(stored.current, lines), "unified")
+    return repairs.repair_quarantine(stored.current, stored.quarantined, lines, rejected, before,
+                                     lasting_path(spark, folder, "repaired"))
+
+
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage in order into a fresh run folder; returns rows per stage output."""
     from cumulus.plans.refresh import refresh
@@ -451,6 +485,14 @@ def state_totals_by_age(spark: SparkSession, folder: str) -> DataFrame:
     return waves.state_totals_by_age(_accepted(spark, folder))
 
 
+def state_wave_lags(spark: SparkSession, folder: str) -> DataFrame:
+    return wave_lags.state_wave_lags(_written(panel.state_daily_panel(_clean(spark, folder)), "state-days"))
+
+
+def population_rate_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return correlation.population_rate_correlation(_clean(spark, folder), _localities(spark, folder))
+
+
 # ---------------------------------------------------------------- models and sketches
 
 def forecast_next_week_cases(spark: SparkSession, folder: str) -> DataFrame:
