@@ -1,142 +1,161 @@
-"""Mixing sources to target weights, document by document.
+"""Mixing sources to target weights by fair scheduling: earliest deadline first.
 
-Sources are paired into a tree, the two lightest first.  Each node deals its places to its two sides by rounding:
-of the first s places, the nearest whole number to s * share goes left.  So the place of any document
-follows from its number in its source alone, for weights of any fineness and inputs of any length, and
-at any point of the output each source has contributed within two documents of its share.
+Each source's documents form units of half a block, and the output has one place for every unit.  In an ideal mix all
+sources flow at once at rates of their weights, and when one runs out the others speed up.  A unit is released when the ideal
+mix begins it, and due when the ideal mix has finished it.  Of the released units the one due first takes the next place.
 
-When a source runs out, its places stay empty and the others close up, with their shares scaled up.
+Long outputs are scheduled in ranges, each in a task of its own.  How many units of a source lie before a
+range's border is its ideal number there, rounded down or up; up for those whose next unit is due first.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.llm.numbering import number_within
-from cumulus.llm.scratch import Scratch
+_NEAR = 1e-6  # ideal times this close to a whole number are that number
 
 
 @dataclass(frozen=True)
-class _Node:
-    weight: int
-    count: int  # documents
-    full: int  # places before the first empty one
-    end: int  # places up to the last document
-    sides: tuple[_Node, _Node] | None = None
-
-    def before(self, place: int) -> int:
-        """Documents in the first `place` places."""
-        if place <= self.full:
-            return place
-        if place >= self.end:
-            return self.count
-        left, right = self.sides
-        to_left = (2 * place * left.weight + self.weight) // (2 * self.weight)
-        return left.before(to_left) + right.before(place - to_left)
-
-
-def _lift(number: int, weight: int, own: int, left: int) -> int:
-    """The place in a node of `weight` of place `number` of its side of weight `own`; `left` is 1 for the left side."""
-    return ((2 * number + 1) * weight - left) // (2 * own)
-
-
-class Schedule:
-    """Places of the documents of sources with `counts` documents and target `weights`."""
-
-    def __init__(self, counts: list[int], weights: list[float]):
-        total = sum(weights)
-        self.steps: list[list[tuple[int, int, int]]] = [[] for _ in counts]
-        heap = [(max(1, int(w / total * 2**60)), i, [i]) for i, (n, w) in enumerate(zip(counts, weights)) if n]
-        nodes = {i: _Node(w, counts[i], counts[i], counts[i]) for w, i, _ in heap}
-        heapq.heapify(heap)
-        while len(heap) > 1:
-            (a, i, lefts), (b, j, rights) = heapq.heappop(heap), heapq.heappop(heap)
-            sides = ((nodes.pop(i), a, 1), (nodes.pop(j), b, 0))
-            nodes[i] = _Node(a + b, sum(n.count for n, _, _ in sides), min(_lift(n.full, a + b, own, left) for n, own, left in sides),
-                             max(_lift(n.end - 1, a + b, own, left) for n, own, left in sides) + 1, (sides[0][0], sides[1][0]))
-            for members, own, left in ((lefts, a, 1), (rights, b, 0)):
-                for k in members:
-                    self.steps[k].append((a + b, own, left))
-            heapq.heappush(heap, (a + b, i, lefts + rights))
-        self.root = next(iter(nodes.values()), None)
-
-    def place(self, source: int, number: int) -> int:
-        """Where document `number` of `source`, both from 0, stands in the mix."""
-        for step in self.steps[source]:
-            number = _lift(number, *step)
-        return self.root.before(number)
-
-
-def _number_by_deadline(rows: DataFrame, temperature: float, parts: int = 256) -> DataFrame:
-    """Add `_n`: 0, 1, 2, ... over all rows, in the order in which their small sources, by their own weights, are due."""
-    in_source = rows.withColumn("_at", F.row_number().over(Window.partitionBy("_from").orderBy("_key")) - 1)
-    timed = Scratch(rows.sparkSession, "mixing").store(in_source.withColumn(
-        "_due", (F.col("_at") + F.pmod(F.xxhash64("_from"), F.lit(1 << 20)) / (1 << 20)) / F.pow("_size", F.lit(temperature))).drop("_at"))
-    cuts = sorted(set(timed.approxQuantile("_due", [i / parts for i in range(1, parts)], 1 / (4 * parts))))
-    ranged = timed.withColumn("_part", F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= F.col("_due"))))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
-        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_part").orderBy("_due", "_from", "_key")
-    return (ranged.withColumn("_row", F.row_number().over(within)).join(F.broadcast(starts), "_part")
-            .withColumn("_n", F.col("_start") + F.col("_row") - 1))
+class Flow:
+    """The ideal mix of sources with `units` units each and target `weights`."""
+
+    units: np.ndarray
+    weights: np.ndarray
+    level: np.ndarray  # units per weight when a source runs out, rising from 0
+    place: np.ndarray  # units of all sources at that level
+
+    @classmethod
+    def of(cls, units, weights) -> Flow:
+        units, weights = np.asarray(units, np.int64), np.asarray(weights, float)
+        ends = units / weights
+        order = np.argsort(ends, kind="stable")
+        level = np.concatenate([[0.0], ends[order]])
+        left = np.concatenate([np.cumsum(weights[order][::-1])[::-1], [0.0]])[:-1]
+        place = np.concatenate([[0.0], np.cumsum(np.diff(level) * left)])
+        return cls(units, weights, level, place)
+
+    def at(self, place: int) -> np.ndarray:
+        """Units of each source in the first `place` units of the ideal mix."""
+        return np.minimum(self.units, self.weights * np.interp(place, self.place, self.level))
+
+    def time(self, source: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """When the ideal mix has `number` units of `source`."""
+        return np.interp(number / self.weights[source], self.level, self.place)
+
+    def borders(self, length: int) -> list[tuple[int, np.ndarray]]:
+        """(place, units of each source before it) for every range of `length` places, and at the end."""
+        total, before = int(self.units.sum()), np.zeros(len(self.units), np.int64)
+        found = [(0, before)]
+        for place in range(length, total, length):
+            whole = np.floor(self.at(place) + _NEAR).astype(np.int64)
+            due = self.time(np.arange(len(whole)), whole + 1.0)
+            due[before > whole] = -1  # a unit placed already stays
+            due[whole >= self.units] = np.inf
+            more = place - int(whole.sum())
+            before = whole.copy()
+            before[np.lexsort((np.arange(len(whole)), due))[:more]] += 1
+            found.append((place, before))
+        return [*found, (total, self.units)]
+
+    def order(self, start: int, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Source and number of the unit at each place from `start` on, for units `first` to `last` of each source."""
+        count = last - first
+        source = np.repeat(np.arange(len(count)), count)
+        number = np.arange(len(source)) - np.repeat(np.cumsum(count) - count, count) + first[source]
+        release = np.floor(self.time(source, number) + _NEAR).astype(np.int64)
+        due = np.minimum(np.ceil(self.time(source, number + 1) - _NEAR).astype(np.int64), start + len(source))
+        by_release = np.lexsort((due, release))
+        waiting = list(zip(release[by_release].tolist(), due[by_release].tolist(), by_release.tolist()))
+        ready, taken, k = [], [], 0
+        for place in range(start, start + len(source)):
+            while k < len(waiting) and (waiting[k][0] <= place or not ready):
+                heapq.heappush(ready, waiting[k][1:])
+                k += 1
+            taken.append(heapq.heappop(ready)[1])
+        return source[taken], number[taken]
+
+
+def _weights(sizes: dict[str | None, int], weights: dict[str | None, float] | None, temperature: float) -> list[float]:
+    if weights is None:
+        return [n ** temperature for n in sizes.values()]
+    if any(weights[s] <= 0 for s in sizes if s in weights):
+        raise ValueError("weights must be positive; leave out rows that are not wanted before mixing")
+    known = [weights[s] for s in sizes if s in weights] or [1.0]
+    others = sum(n for s, n in sizes.items() if s not in weights)
+    return [weights[s] if s in weights else sum(known) / len(known) * n / others for s, n in sizes.items()]
+
+
+def _schedule(spark: SparkSession, flow: Flow, starts: dict[int, np.ndarray], unit: int, length: int) -> DataFrame:
+    """For each part of a source: the number of its first document, and the places of the units that it has documents of."""
+    borders = flow.borders(length)
+    ranges = spark.createDataFrame([(a[0], a[1].tolist(), b[1].tolist()) for a, b in zip(borders, borders[1:])],
+                                   "start long, first array<long>, last array<long>").repartition(min(len(borders), 1000), "start")
+
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start, first, last in zip(frame["start"], frame["first"], frame["last"]):
+                source, number = flow.order(start, np.asarray(first), np.asarray(last))
+                at = start + np.arange(len(source))
+                for s in np.unique(source):
+                    mine = source == s
+                    begin = starts[s]  # of each part, and the source's end
+                    low = np.searchsorted(begin, number[mine] * unit, side="right") - 1
+                    high = np.searchsorted(begin, np.minimum(number[mine] * unit + unit, begin[-1]) - 1, side="right") - 1
+                    times = high - low + 1
+                    part = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    yield pd.DataFrame({"_source": s, "_part": part, "_start": begin[part],
+                                        "unit": np.repeat(number[mine], times), "place": np.repeat(at[mine], times)})
+
+    placed = ranges.mapInPandas(place, "_source int, _part int, _start long, unit long, place long")
+    return placed.groupBy("_source", "_part").agg(
+        F.min("_start").alias("_start"), F.sort_array(F.collect_list(F.struct("unit", "place"))).alias("_units"))
 
 
 def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_col: str = "source",
-        by: tuple[str, ...] = ("doc_id", "text"), block: int = 16, temperature: float = 0.5,
-        named_sources: int = 256) -> DataFrame:
+        by: tuple[str, ...] = ("doc_id", "text"), block: int = 16, temperature: float = 0.5, range_units: int = 4096) -> DataFrame:
     """Every document with its place in the mix: adds `mix_slot` (a block of the output) and `mix_place` (within the block).
 
     `weights` maps sources to target weights, of any scale.  Without it a source weighs its number of documents to the
-    power `temperature`, which lifts small sources.  Those after the `named_sources` largest have the sum of their
-    weights together and take turns by their own weights.  Sources that `weights` does not name share one more part of
-    the mix as if they were one source.  A null source is a source like any other.  Columns named
-    `mix_slot` or `mix_place` give way to the new ones.  Nothing is dropped or repeated.  The order inside a source is that of a hash of `by`.
+    power `temperature`, which lifts small sources.  Sources that `weights` does not name share one more part of the mix, of
+    mean weight, by their sizes.  A null source is a source like any other.  At any place each source is less than
+    one block away from the ideal mix.  Columns named `mix_slot` or `mix_place` give way to the new ones.  Nothing is dropped or
+    repeated.  The order inside a source is that of a hash of `by`.  The last unit of a source may leave a gap in `mix_place`.
+
+    The driver sees one row per source and one per some ten thousand documents.  Documents move once, to be numbered.
     """
     spark: SparkSession = docs.sparkSession
     docs = docs.drop("mix_slot", "mix_place")
-    sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.orderBy(F.desc("n"), "source")
-    if weights is None:
-        named = {r["source"]: r["n"] for r in largest.limit(named_sources).collect()}
-    else:
-        keys = [k for k in weights if k is not None]
-        named = {r["source"]: r["n"] for r in sizes.where(F.col("source").isin(keys) | (
-            F.col("source").isNull() & F.lit(None in weights))).collect()}
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    names, counts = list(named), [*named.values(), total - sum(named.values())]
-    if weights is None:
-        everything = sizes.agg(F.sum(F.pow("n", F.lit(temperature)))).first()[0] or 0
-        known = [n ** temperature for n in named.values()]
-        wanted = [*known, max(everything - sum(known), 0)]
-    else:
-        known = [weights[n] for n in names]
-        wanted = [*known, sum(known) / max(1, len(known)) if counts[-1] else 0]
-        if any(w <= 0 for w in known):
-            raise ValueError("weights must be positive; leave out rows that are not wanted before mixing")
-    groups = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "_name string, _source int")
+    sizes = {r["source"]: r["n"] for r in docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(
+        F.count(F.lit(1)).alias("n")).orderBy("source").collect()}
+    if not sizes:
+        return docs.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_place": F.lit(0)})
+    unit = max(1, block // 2)
+    flow = Flow.of([-(-n // unit) for n in sizes.values()], _weights(sizes, weights, temperature))
+    groups = spark.createDataFrame([(s, i, max(min(256, n // 2000), n // 50000) + 1) for i, (s, n) in enumerate(sizes.items())],
+                                   "_name string, _source int, _parts int")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(source_col).cast("string").alias("_from"),
-                       F.struct(F.xxhash64(*by).alias("a"), F.xxhash64(F.lit("b"), *by).alias("b")).alias("_key"))
-    dealt = (rows.join(F.broadcast(groups), F.col("_from").eqNullSafe(F.col("_name")), "left")
-             .withColumn("_source", F.coalesce("_source", F.lit(len(names)))).drop("_name"))
-    columns = ["row", "_source", "_n"]
-    if weights is None and counts[-1]:
-        small = dealt.where(F.col("_source") == len(names)).join(sizes.select(
-            F.col("source").alias("_name"), F.col("n").alias("_size")), F.col("_from").eqNullSafe(F.col("_name"))).drop("_name")
-        numbered = number_within(dealt.where(F.col("_source") < len(names)), "_source", F.col("_key"), "_n").select(columns).unionByName(
-            _number_by_deadline(small, temperature).select(columns))
-    else:
-        numbered = number_within(dealt, "_source", F.col("_key"), "_n").select(columns)
-    schedule = Schedule(counts, wanted)
-
-    @F.pandas_udf("long")
-    def place(source: pd.Series, number: pd.Series) -> pd.Series:
-        return pd.Series([schedule.place(i, n) for i, n in zip(source.tolist(), number.tolist())], dtype="int64")
-
-    return numbered.withColumn("_place", place("_source", "_n")).select(
-        "row.*", F.floor(F.col("_place") / block).alias("mix_slot"), (F.col("_place") % block).cast("int").alias("mix_place"))
+                       F.xxhash64(*by).alias("_hash"), F.xxhash64(F.lit("b"), *by).alias("_second"))
+    parted = rows.join(F.broadcast(groups), F.col("_from").eqNullSafe(F.col("_name"))).select(
+        "row", "_source", F.pmod("_hash", "_parts").cast("int").alias("_part"), "_hash", "_second")
+    counts = parted.groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    starts = {}
+    for source, found in counts.groupby("_source"):
+        of_part = np.zeros(found["_part"].max() + 2, np.int64)
+        of_part[found["_part"].to_numpy() + 1] = found["n"]
+        starts[source] = np.cumsum(of_part)
+    places = _schedule(spark, flow, starts, unit, max(range_units, 16 * len(sizes), int(flow.units.sum()) * len(sizes) // 5_000_000))
+    within = Window.partitionBy("_source", "_part").orderBy("_hash", "_second")
+    numbered = parted.withColumn("_row", F.row_number().over(within)).join(places, ["_source", "_part"]).withColumn(
+        "_n", F.col("_start") + F.col("_row") - 1)
+    number = F.floor(F.col("_n") / unit) - F.col("_units")[0]["unit"]
+    placed = numbered.select("row", "_n", F.get("_units", number.cast("int"))["place"].alias("_place"))
+    units = block // unit
+    return placed.select("row.*", F.floor(F.col("_place") / units).alias("mix_slot"),
+                         (F.col("_place") % units * unit + F.col("_n") % unit).cast("int").alias("mix_place"))

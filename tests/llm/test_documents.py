@@ -95,28 +95,52 @@ def test_packed_sequences_follow_the_mix(spark):
     assert sum(tokens.values()) >= 0.95 * 2048 * len(by_sequence)
 
 
+def mixed_units(units, weights, length):
+    """Sources of all places, scheduled in ranges of `length`; every source's units must come in order."""
+    flow, order, seen = mixing.Flow.of(units, weights), [], Counter()
+    borders = flow.borders(length)
+    for (start, first), (_, last) in zip(borders, borders[1:]):
+        for source, number in zip(*flow.order(start, first, last)):
+            assert number == seen[source]
+            seen[source] += 1
+            order.append(int(source))
+    assert [seen[i] for i in range(len(units))] == list(units)
+    return flow, order
+
+
+def test_mix_equals_a_plain_earliest_deadline_schedule():
+    for weights in ([1], [1, 1, 1], [5, 3, 2], [17, 1, 1, 4], [1] * 20, [40, 7, 7, 7, 1, 1]):
+        total, times = sum(weights), 30
+        done, plain = [0] * len(weights), []
+        for place in range(total * times):
+            released = [i for i, w in enumerate(weights) if done[i] * total // w <= place and done[i] < w * times]
+            chosen = min(released, key=lambda i: (-(-(done[i] + 1) * total // weights[i]), i))
+            done[chosen] += 1
+            plain.append(chosen)
+        assert mixed_units([w * times for w in weights], weights, 10**6)[1] == plain
+
+
 def test_mix_stays_within_one_block_of_the_given_weights():
     draw = random.Random(3)
-    drawn = [[draw.random() ** 3 + 0.001 for _ in range(draw.randint(1, 12))] for _ in range(30)]
+    drawn = [[draw.random() ** 3 + 0.001 for _ in range(draw.randint(2, 12))] for _ in range(12)]
     for weights in [*drawn, [1.0] * 20, [1.0, 0.0001, 0.3]]:
-        exact = [w / sum(weights) for w in weights]
-        length = 60000 if len(weights) in (3, 20) else 4096
-        counts = [int(w * length) + 9 for w in exact]
-        schedule = mixing.Schedule(counts, weights)
-        places = sorted((schedule.place(i, j), i, j) for i, n in enumerate(counts) for j in range(n))
-        assert [p for p, _, _ in places] == list(range(sum(counts)))
-        # A document stands where its source's share reaches its number: two documents, an eighth of a block, at most away.
-        assert all(abs(j + 1 - exact[i] * (p + 1)) <= 2 for p, i, j in places[:length])
+        flow, order = mixed_units([draw.randint(1, 2500) for _ in weights], weights, 1000)
+        seen = [0] * len(weights)
+        for place, source in enumerate(order, 1):
+            seen[source] += 1
+            if place % 7 == 0:  # a block is two units; sources that run out are part of the ideal mix
+                assert abs(seen - flow.at(place)).max() < 2
 
 
 def test_small_sources_get_their_own_weights(spark):
-    sizes = {"big": 900, **{f"s{i}": 4 for i in range(60)}, **{f"m{i}": 25 for i in range(12)}}
+    sizes = {"big": 5000, **{f"s{i}": 4 for i in range(60)}, **{f"m{i}": 25 for i in range(12)}}
     docs = spark.createDataFrame([(k, f"{s} {k}", s) for s, n in sizes.items() for k in range(n)], "doc_id long, text string, source string")
-    rows = mixing.mix(docs, block=1, named_sources=1).collect()
-    assert len(rows) == len({r["mix_slot"] for r in rows}) == sum(sizes.values())
-    # Weights are 30, 60 * 2 and 12 * 5; none runs out within the first 210 places, one round of all weights.
-    start = Counter(r["source"] for r in rows if r["mix_slot"] < 210)
-    assert all(abs(start[s] - n ** 0.5) <= 2 for s, n in sizes.items())
+    rows = mixing.mix(docs, block=2, range_units=100).collect()
+    places = {2 * r["mix_slot"] + r["mix_place"] for r in rows}
+    assert len(rows) == sum(sizes.values()) and places == set(range(len(rows)))
+    # None runs out within the first 250 places, about one round of all weights.
+    start, total = Counter(r["source"] for r in rows if r["mix_slot"] < 125), sum(n ** 0.5 for n in sizes.values())
+    assert all(abs(start[s] - 250 * n ** 0.5 / total) < 2 for s, n in sizes.items())
 
 
 @pytest.mark.parametrize("weights", [None, {"a": 3.0, None: 1.0}])
