@@ -351,7 +351,8 @@ def fact_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_records(spark: SparkSession, folder: str) -> DataFrame:
-    return entities.headline_records(_clean(spark, folder))
+    # Sums per region, state and day give the same records, so the panel is read once.
+    return entities.headline_records(_written(cube.area_days(_clean(spark, folder)), "area-days"))
 
 
 # ---------------------------------------------------------------- stored-table jobs
