@@ -124,11 +124,11 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, source_
 
     `weights` maps sources to target weights, of any scale.  Without it a source weighs its number of documents to the
     power `temperature`, which lifts small sources.  Sources that `weights` does not name share one more part of the mix, of
-    mean weight, by their sizes.  A null source is a source like any other.  At any place each source is less than
-    one block away from the ideal mix.  Columns named `mix_slot` or `mix_place` give way to the new ones.  Nothing is dropped or
+    mean weight, by their sizes.  A null source is a source like any other.  Within a range each source stays less than a
+    unit from the ideal mix; near borders between ranges it can be somewhat more, which tests hold below two.  Columns named `mix_slot` or `mix_place` give way to the new ones.  Nothing is dropped or
     repeated.  The order inside a source is that of a hash of `by`.  The last unit of a source may leave a gap in `mix_place`.
 
-    The driver sees one row per source and one per some ten thousand documents.  Documents move once, to be numbered.
+    The driver sees one row per source and one per some thousand documents.  Documents move once, to be numbered.
     """
     spark: SparkSession = docs.sparkSession
     docs = docs.drop("mix_slot", "mix_place")
