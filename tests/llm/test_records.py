@@ -83,6 +83,17 @@ def test_vector_links_equal_brute_force(spark):
         assert got == {i: (len(links[i]), low[i]) for i in links}
 
 
+def test_vectors_move_at_most_once_for_each_block(spark):
+    draw = np.random.default_rng(7)
+    rows = [(i, 1, draw.standard_normal(16).tolist()) for i in range(600)]
+    groups = spark.createDataFrame(rows, "first long, label int, vector array<double>").selectExpr(
+        "*", "1L AS copies", "struct(label, size(vector) AS size) AS space")
+    pivots = vector_join._pivots(groups, 100, 1024)
+    pairs = vector_join._block_pairs(groups, pivots, 0.37, 100, "array<double>").select("left", "right", "block", "first").toPandas()
+    blocks = pairs["block"].nunique()
+    assert 1 < blocks <= 12 and pairs.groupby("first").size().max() <= blocks and not pairs.duplicated(["left", "right", "first"]).any()
+
+
 def test_top_k_equals_brute_force(spark):
     rows, frame = vectors(spark)
     whole = {i: np.floor(1024 * np.array(x)).astype(int) for i, x, _ in rows if usable(x)}
