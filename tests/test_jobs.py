@@ -90,3 +90,13 @@ def test_fingerprint_sees_nested_files_and_rules(spark, monkeypatch):
     second = storage.input_fingerprint(spark, [folder])
     monkeypatch.setattr(storage, "RULES_VERSION", storage.RULES_VERSION + 1)
     assert len({first, second, storage.input_fingerprint(spark, [folder])}) == 3
+
+
+def test_each_side_of_the_validation_is_stored_on_its_own(spark, tmp_path):
+    from cumulus.plans import jobs, storage
+
+    rows = spark.sql("""SELECT 1L AS locality_id, DATE'2021-01-02' AS report_date, 'N' AS region, ' AA ' AS state,
+                        CAST(1.5 AS DECIMAL(20,1)) AS cases, 2L AS deaths, TIMESTAMP'2021-01-03' AS received_at""")
+    accepted, quarantined = jobs.validate_and_store(rows, str(tmp_path))
+    assert accepted.count() == 1 and quarantined.count() == 0 and accepted.first()["state"] == "AA"
+    assert all(storage.is_complete(spark, f"{tmp_path}/validated/accepted={side}") for side in ("true", "false"))
