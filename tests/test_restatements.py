@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from cumulus import schema as S
-from cumulus.operators.merge import restatement_audit
+from cumulus.operators.merge import current_reports, restatement_audit
 
 
 def brute(rows):
@@ -46,3 +46,13 @@ def test_restatement_audit_matches_brute_force(spark, seed):
                                    r["last_deaths"], r["cases_change"])
            for r in restatement_audit(spark.createDataFrame(rows, S.REPORTS_SCHEMA)).collect()}
     assert got == brute(rows)
+
+
+def test_copies_in_mass_count_once_and_ordinary_reports_move_once(spark):
+    day, moment = dt.date(2021, 1, 1), dt.datetime(2021, 1, 2)
+    rows = [(1, day, "N", "AA", Decimal(5), 1, moment)] * 40 + [(1, day, "N", "AA", Decimal(6), 1, None)] * 2
+    rows += [(k, day, "N", "AA", Decimal(k), 0, moment) for k in (2, 3, 3)] + [(None, day, "N", "AA", Decimal(1), 0, moment)] * 2
+    reports = spark.createDataFrame(rows, S.REPORTS_SCHEMA)
+    for crowd in (10, 1000):
+        merged = {r[S.KEY]: (r[S.CASES], r["n_versions"]) for r in current_reports(reports, crowd=crowd).collect()}
+        assert merged == {1: (Decimal(5), 2), 2: (Decimal(2), 1), 3: (Decimal(3), 1), None: (Decimal(1), 1)}
