@@ -2,23 +2,21 @@
 while reports stream in.
 
 One streaming job reads the report feed (Parquet files landing in a folder)
-and maintains four stored tables:
+and maintains these stored tables:
 
 * quarantine: rejected rows with their reason (a file sink, exactly once);
-* current: one row per (locality_id, report_date).  The state lives in the
-  stream: exact repeats are dropped by a stateful dedup, and a stateful
-  aggregation keeps each key's latest version (greatest received_at, then
-  cases, then deaths) and its number of distinct versions;
-* clean: a changed key changes its own clean row and the next present row of
-  its locality, whose difference it feeds.  Each batch recomputes only the
-  touched localities (read by bucket) and writes only those affected rows;
-* national: the per-day sums move by the difference between the new and the
-  old versions of the changed clean rows; seven-day means are recomputed for
-  the touched days and the six present days after each of them.
-
-Every table is a Changelog, so a replayed micro-batch rewrites only its own
-output; the stream's checkpoint keeps offsets and state, so a restart resumes
-after the last committed batch.
+* reports: the accepted reports of each batch, as they came;
+* panel: one row per (locality_id, report_date) with the latest version's
+  values, the number of distinct versions and the clean panel's columns.  Each
+  batch merges and cleans the days from its earliest report date on, starting
+  from each locality's last row before them;
+* national: the sums of those days are taken anew; the days whose sums changed
+  are written, and the six present days after each of them, whose seven-day
+  means they feed.
+
+The stream itself keeps no state but its offsets: each batch starts from the
+tables as they stood before it.  A replayed micro-batch rewrites only its own
+output, so a restart resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -32,8 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cumulus import schema as S
 from cumulus.functions import calendar_columns, exact_mean
-from cumulus.operators import panel, validation
-from cumulus.streaming.changelog import BUCKET, Changelog, locality_bucket
+from cumulus.operators import merge, panel, validation
+from cumulus.streaming.changelog import BATCH, Changelog, locality_bucket
+from cumulus.streaming.tails import TailTable, day
 
 CURRENT_SCHEMA = T.StructType(S.REPORTS_SCHEMA.fields + [T.StructField("n_versions", T.LongType())])
 
@@ -47,6 +46,9 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("quality_status", T.StringType()),
 ])
 
+_MERGED = [S.RECEIVED, "n_versions"]
+PANEL_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [CURRENT_SCHEMA[c] for c in _MERGED])
+
 SUM_TYPE = T.DecimalType(30, 1)
 
 NATIONAL_SCHEMA = T.StructType([
@@ -66,12 +68,12 @@ class ReportTables:
     compact_every: int = 50
 
     @property
-    def current(self) -> Changelog:
-        return Changelog(f"{self.root}/current", [S.KEY, S.DATE], CURRENT_SCHEMA, bucketed=True)
+    def reports_path(self) -> str:
+        return f"{self.root}/reports"
 
     @property
-    def clean(self) -> Changelog:
-        return Changelog(f"{self.root}/clean", [S.KEY, S.DATE], CLEAN_SCHEMA, bucketed=True)
+    def panel(self) -> TailTable:
+        return TailTable(f"{self.root}/panel", PANEL_SCHEMA, self.buckets)
 
     @property
     def national(self) -> Changelog:
@@ -94,17 +96,6 @@ def read_report_stream(spark: SparkSession, landing: str, files_per_batch: int |
     return reader.parquet(landing)
 
 
-def current_updates(reports: DataFrame) -> DataFrame:
-    """Streaming upsert state: per key, the latest accepted version and the version count."""
-    accepted = validation.accepted_reports(reports)
-    best = F.max(F.struct(S.RECEIVED, S.CASES, S.DEATHS, S.REGION, S.STATE)).alias("best")
-    merged = accepted.dropDuplicates().groupBy(S.KEY, S.DATE).agg(
-        best, F.count(F.lit(1)).alias("n_versions"))
-    return merged.select(
-        S.KEY, S.DATE, *[F.col(f"best.{c}").alias(c) for c in (S.REGION, S.STATE, S.CASES, S.DEATHS, S.RECEIVED)],
-        "n_versions")
-
-
 def _stage(df: DataFrame, path: str) -> DataFrame:
     # Write a batch's intermediate result once and read it back: the batch's
     # later steps (and their retries) reuse it instead of recomputing lineage.
@@ -112,57 +103,47 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _apply_batch(tables: ReportTables, updates: DataFrame, batch_id: int) -> None:
-    spark = updates.sparkSession
-    stage = f"{tables.staging}/batch_id={batch_id}"
-    changed = _stage(updates.withColumn(BUCKET, locality_bucket(tables.buckets)), f"{stage}/current")
-    touched = [r[BUCKET] for r in changed.select(BUCKET).distinct().collect()]
-    if not touched:
+def _last_rows(panel_rows: DataFrame) -> DataFrame:
+    """Each locality's last day with its running totals, in the report feed's columns."""
+    last = panel_rows.groupBy(S.KEY).agg(
+        F.max(S.DATE).alias(S.DATE), F.max_by(S.CASES, S.DATE).alias(S.CASES), F.max_by(S.DEATHS, S.DATE).alias(S.DEATHS))
+    return last.select(*[F.col(f.name) if f.name in last.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in S.REPORTS_SCHEMA])
+
+
+def _apply_batch(tables: ReportTables, accepted: DataFrame, batch_id: int) -> None:
+    spark = accepted.sparkSession
+    arrived = _stage(accepted.select(*S.REPORTS_SCHEMA.names), f"{tables.reports_path}/{BATCH}={batch_id}")
+    if arrived.isEmpty():
         return
-    # Clean rows of the touched localities, from the current table including this batch.
-    before_current = tables.current.latest(spark, touched, before_batch=batch_id)
-    batch_keys = changed.select(S.KEY, S.DATE, F.lit(True).alias("_changed"))
-    merged_current = (before_current.join(batch_keys.select(S.KEY, S.DATE), [S.KEY, S.DATE], "left_anti")
-                      .unionByName(changed.select(*before_current.columns)))
-    localities = changed.select(S.KEY).distinct()
-    series = merged_current.join(localities, S.KEY, "left_semi")
-    clean = panel.clean_panel(series).withColumn(
-        "_prev_date", F.lag(S.DATE).over(panel.by_locality()))
-    prev_keys = batch_keys.select(S.KEY, F.col(S.DATE).alias("_prev_date"), F.lit(True).alias("_prev_changed"))
-    affected = (clean.join(batch_keys, [S.KEY, S.DATE], "left")
-                .join(prev_keys, [S.KEY, "_prev_date"], "left")
-                .where(F.col("_changed") | F.col("_prev_changed"))
-                .select(*[f.name for f in CLEAN_SCHEMA.fields])
-                .withColumn(BUCKET, locality_bucket(tables.buckets)))
-    new_clean = _stage(affected, f"{stage}/clean")
-    old_clean = tables.clean.latest(spark, touched, before_batch=batch_id).join(new_clean.select(S.KEY, S.DATE), [S.KEY, S.DATE],
-                                                         "left_semi")
-    _stage_national(tables, new_clean, old_clean, batch_id, stage)
-    tables.current.append(changed, batch_id)
-    tables.clean.append(new_clean, batch_id)
-    if batch_id > 0 and batch_id % tables.compact_every == 0:
-        for log in (tables.current, tables.clean, tables.national):
-            log.compact(spark, batch_id)
-
-
-def _stage_national(tables: ReportTables, new_clean: DataFrame, old_clean: DataFrame, batch_id: int,
-                    stage: str) -> None:
-    spark = new_clean.sparkSession
-    measures = ["new_cases", "new_deaths", S.CASES, S.DEATHS]
-    signed = (new_clean.select(S.DATE, *measures)
-              .unionByName(old_clean.select(S.DATE, *[(-F.col(m)).alias(m) for m in measures])))
-    delta = signed.groupBy(S.DATE).agg(*[F.sum(m).alias(f"d_{m}") for m in measures])
-    old = tables.national.latest(spark, before_batch=batch_id)
+    stored = spark.read.schema(T.StructType(S.REPORTS_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])).parquet(
+        tables.reports_path).where(F.col(BATCH) <= batch_id).drop(BATCH)
+    # Every so often the whole table goes into one folder, so that later reads need none of the older ones.
+    compact = batch_id > 0 and batch_id % tables.compact_every == 0
+    start, groups = (stored if compact else arrived).agg(
+        F.min(F.unix_date(S.DATE)), F.collect_set(locality_bucket(tables.buckets))).first()
+    touched = tables.panel.in_groups(groups)
+    before = tables.panel.read(spark, before_batch=batch_id)
+    last = _stage(_last_rows(before.where(touched & (F.col(S.DATE) < day(start)))),
+                  f"{tables.staging}/{BATCH}={batch_id}/last")
+    versions = stored.where(touched & (F.col(S.DATE) >= day(start)))
+    clean = panel.clean_panel(merge.current_reports(versions.unionByName(last)), keep=tuple(_MERGED))
+    tables.panel.write(clean.where(F.col(S.DATE) >= day(start)), batch_id, start, groups)
+    _update_national(tables, spark, batch_id, start)
+
+
+def _update_national(tables: ReportTables, spark: SparkSession, batch_id: int, start: int) -> None:
+    """Sum the days from day number `start` on anew and store those that changed, with the means they feed."""
+    measures = ["new_cases", "new_deaths", "total_cases", "total_deaths"]
+    old = tables.national.latest(spark, before_batch=batch_id).select(S.DATE, *measures)
+    days = tables.panel.read(spark, before_batch=batch_id + 1).where(F.col(S.DATE) >= day(start)).groupBy(S.DATE).agg(
+        F.sum("new_cases").cast(SUM_TYPE).alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
+        F.sum(S.CASES).cast(SUM_TYPE).alias("total_cases"), F.sum(S.DEATHS).alias("total_deaths"))
+    same = old.select(S.DATE, F.struct(*measures).alias("_old"))
+    changed = days.join(same, S.DATE, "left").select(
+        S.DATE, *measures, (~F.struct(*measures).eqNullSafe(F.col("_old"))).alias("_touched"))
+    sums = changed.unionByName(old.where(F.col(S.DATE) < day(start)).withColumn("_touched", F.lit(False)))
     cal = calendar_columns(S.DATE)
-    sums = (old.select(S.DATE, "new_cases", "new_deaths", "total_cases", "total_deaths")
-            .join(delta, S.DATE, "full_outer")
-            .select(
-                S.DATE,
-                (F.coalesce("new_cases", F.lit(0)) + F.coalesce("d_new_cases", F.lit(0))).cast(SUM_TYPE).alias("new_cases"),
-                (F.coalesce("new_deaths", F.lit(0)) + F.coalesce("d_new_deaths", F.lit(0))).cast("long").alias("new_deaths"),
-                (F.coalesce("total_cases", F.lit(0)) + F.coalesce(f"d_{S.CASES}", F.lit(0))).cast(SUM_TYPE).alias("total_cases"),
-                (F.coalesce("total_deaths", F.lit(0)) + F.coalesce(f"d_{S.DEATHS}", F.lit(0))).cast("long").alias("total_deaths"),
-                F.col("d_new_cases").isNotNull().alias("_touched")))
     # One row per calendar day present: a series bounded by the calendar.
     w = Window.partitionBy().orderBy(S.DATE)
     trailing = w.rowsBetween(-6, Window.currentRow)
@@ -173,19 +154,20 @@ def _stage_national(tables: ReportTables, new_clean: DataFrame, old_clean: DataF
         exact_mean(F.sum("new_cases").over(trailing), F.count("new_cases").over(trailing), 1).alias("cases_ma"),
         exact_mean(F.sum("new_deaths").over(trailing), F.count("new_deaths").over(trailing), 1).alias("deaths_ma"),
         touched_recently.alias("_update"))
-    updated = _stage(series.where("_update").drop("_update"), f"{stage}/national")
-    tables.national.append(updated, batch_id)
+    tables.national.append(series.where("_update").drop("_update"), batch_id)
+    if batch_id > 0 and batch_id % tables.compact_every == 0:
+        tables.national.compact(spark, batch_id)
 
 
 def start_report_stream(reports: DataFrame, tables: ReportTables, checkpoint_dir: str,
                         trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the quarantine and upsert streams over a streaming report DataFrame."""
+    """Start the quarantine and merge streams over a streaming report DataFrame."""
     checked = validation.validate_reports(reports)
     rejected = checked.where(~F.col("accepted")).drop("accepted")
     q1 = (rejected.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/quarantine")
           .option("path", tables.quarantine_path))
-    q2 = (current_updates(reports).writeStream.outputMode("update")
-          .option("checkpointLocation", f"{checkpoint_dir}/current")
+    q2 = (validation.accepted_reports(reports).writeStream
+          .option("checkpointLocation", f"{checkpoint_dir}/panel")
           .foreachBatch(lambda df, bid: _apply_batch(tables, df, bid)))
     if trigger:
         q1, q2 = q1.trigger(**trigger), q2.trigger(**trigger)
@@ -194,12 +176,12 @@ def start_report_stream(reports: DataFrame, tables: ReportTables, checkpoint_dir
 
 def read_current(spark: SparkSession, tables: ReportTables) -> DataFrame:
     """The stored current table: one row per (locality_id, report_date)."""
-    return tables.current.latest(spark).select(*[f.name for f in CURRENT_SCHEMA.fields])
+    return tables.panel.read(spark).select(*[f.name for f in CURRENT_SCHEMA.fields])
 
 
 def read_clean(spark: SparkSession, tables: ReportTables) -> DataFrame:
     """The stored clean panel."""
-    return tables.clean.latest(spark).select(*[f.name for f in CLEAN_SCHEMA.fields])
+    return tables.panel.read(spark).select(*[f.name for f in CLEAN_SCHEMA.fields])
 
 
 def read_national(spark: SparkSession, tables: ReportTables) -> DataFrame:
