@@ -32,10 +32,15 @@ class CurrentTable:
     def read(self) -> DataFrame:
         return self.changes.latest(self.spark).select(*S.REPORTS_SCHEMA.names)
 
+    def held(self, rows: DataFrame, number: int) -> DataFrame:
+        """The table as lower numbers left it, on the days that `rows` report on; no other day can change."""
+        days = [r[0] for r in rows.select(F.unix_date(S.DATE)).distinct().collect()]  # bounded by the calendar
+        return self.changes.latest(self.spark, before_batch=number).where(
+            F.col(S.DATE).isin([F.date_from_unix_date(F.lit(d)) for d in days]))
+
     def merge(self, rows: DataFrame, number: int) -> None:
         """Merge one delivery: accepted reports, at most one row per key, on top of all lower numbers."""
-        before = self.changes.latest(self.spark, before_batch=number).select(
-            *_KEYS, F.struct(*_ORDER).alias("old"))
+        before = self.held(rows, number).select(*_KEYS, F.struct(*_ORDER).alias("old"))
         new = rows.select(*_KEYS, F.struct(*_ORDER).alias("new"))
         best = F.greatest("old", "new")
         merged = new.join(before, _KEYS, "left").select(*_KEYS, "old", best.alias("best"))

@@ -31,6 +31,20 @@ def test_deliveries_build_the_current_table(spark, odd, tmp_path):
     assert _rows(deliveries.merge_deliveries(table, staged)) == _rows(spark.createDataFrame(log))
 
 
+def test_a_delivery_meets_only_the_days_it_reports_on(spark, tmp_path):
+    # Made-up reports: a month of two days, then a late restatement of the second.
+    staged = spark.sql("""SELECT * FROM VALUES (202101, 1L, DATE'2021-01-02', 5), (202101, 1L, DATE'2021-01-03', 6),
+                          (202102, 1L, DATE'2021-01-03', 7) AS t(delivery, locality_id, report_date, n)""").selectExpr(
+        "delivery", "locality_id", "report_date", "'R' AS region", "'S' AS state", "CAST(n AS DECIMAL(20,1)) AS cases",
+        "0L AS deaths", "TIMESTAMP'2021-02-01' AS received_at", "1L AS n")
+    table = deliveries.CurrentTable(spark, f"{tmp_path}/table")
+    deliveries.merge_deliveries(table, staged.where("delivery = 202101"))
+    late = staged.where("delivery = 202102")
+    assert [r.report_date.day for r in table.held(late, 202102).collect()] == [3]
+    table.merge(late, 202102)
+    assert sorted((r.report_date.day, int(r.cases)) for r in table.read().collect()) == [(2, 5), (3, 7)]
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     # Made-up rows with awkward text.
     rows = spark.sql("""SELECT 1L AS locality_id, DATE'2021-01-02' AS report_date, 'a "b", c\\nd' AS region, ' é ' AS state,
