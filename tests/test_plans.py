@@ -16,8 +16,9 @@ def test_clean_panel_has_two_exchanges_and_no_python(spark, sf001):
     clean = panel.clean_panel(merge.current_reports(validation.accepted_reports(raw)))
     plan = physical(clean)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # Dedup (all columns) and the locality partitioning the window reuses.
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    # The locality partitioning and its sort serve the merge and the daily values; no other exchange moves the reports.
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert len(re.findall(r"\bSort \[", plan)) == 1
     assert "Exchange SinglePartition" not in plan
 
 
@@ -47,3 +48,11 @@ def test_delay_quantiles_combine_map_side(spark, sf001):
     # The quantile sketch is merged partially before the one shuffle by locality.
     assert len(re.findall(r"Exchange hashpartitioning\(locality_id", plan)) == 1
     assert len(re.findall(r"ObjectHashAggregate", plan)) == 2
+
+
+def test_partitions_by_locality_do_not_grow_with_the_table(spark):
+    from cumulus.operators import spread
+
+    assert [spread.task_count(n, cores=8) for n in (0, 9_999, 50_000, 4_000_000, 80_000_000)] == [1, 1, 5, 8, 160]
+    rows = spark.range(100).withColumnRenamed("id", "locality_id")
+    assert spread.by_key(rows, 20 * spread.TASK_ROWS).rdd.getNumPartitions() == 20
