@@ -56,3 +56,9 @@ def test_partitions_by_locality_do_not_grow_with_the_table(spark):
     assert [spread.task_count(n, cores=8) for n in (0, 9_999, 50_000, 4_000_000, 80_000_000)] == [1, 1, 5, 8, 160]
     rows = spark.range(100).withColumnRenamed("id", "locality_id")
     assert spread.by_key(rows, 20 * spread.TASK_ROWS).rdd.getNumPartitions() == 20
+
+
+def test_stored_deltas_are_read_without_an_exchange(spark, sf001):
+    from cumulus.plans import queries
+
+    assert "Exchange" not in physical(queries.daily_deltas(spark, sf001))
