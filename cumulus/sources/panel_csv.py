@@ -31,6 +31,15 @@ def _typed(name: str, kind: T.DataType) -> Column:
     return value
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file; `at` rises with the lines, and `block` is 0 for a file's first block.
+
+    Only places are compared: picking the text itself would sort all lines.
+    """
+    first = lines.where("block = 0").groupBy("file").agg(F.min("at").alias("at"))
+    return lines.join(F.broadcast(first), ["file", "at"]).select("file", F.col("value").alias("header"))
+
+
 def read_panel_csv(spark: SparkSession, path: str, schema: T.StructType = PANEL_SCHEMA) -> DataFrame:
     """All data rows of the CSV files under `path`; a value that is missing or doesn't fit its type is null.
 
@@ -40,7 +49,7 @@ def read_panel_csv(spark: SparkSession, path: str, schema: T.StructType = PANEL_
     lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"))
-    headers = (lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    headers = (first_lines(lines)
                .groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect())  # file names only
     rows = spark.createDataFrame([], schema)
     for layout in headers:

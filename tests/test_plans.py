@@ -62,3 +62,12 @@ def test_stored_deltas_are_read_without_an_exchange(spark, sf001):
     from cumulus.plans import queries
 
     assert "Exchange" not in physical(queries.daily_deltas(spark, sf001))
+
+
+def test_first_lines_are_found_without_sorting(spark):
+    from cumulus.sources.panel_csv import first_lines
+
+    lines = spark.createDataFrame([("x", "a", 0, 7), ("head", "a", 0, 5), ("y", "a", 9, 1), ("other", "b", 0, 8)],
+                                  "value string, file string, block long, at long")
+    assert sorted(map(tuple, first_lines(lines).collect())) == [("a", "head"), ("b", "other")]
+    assert "Sort" not in physical(first_lines(lines))
