@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus import schema as S
+from cumulus.operators.spread import TASK_ROWS, by_key
 from cumulus.plans.storage import new_run_dir, read_stage, write_stage
 
 
@@ -31,7 +32,18 @@ def rank_correlation(x: str, y: str) -> Column:
     return F.when(value.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
 
 
-def _rank_large_groups(rows: DataFrame, group: str, values: list[str], parts: int) -> DataFrame:
+def _rank_in_groups(rows: DataFrame, group: str, values: list[str], parts: int, task_rows: int) -> DataFrame:
+    """Replace each of `values` by its doubled rank in its group."""
+    sizes = rows.groupBy(group).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) > task_rows:
+        return _rank_in_parts(rows, group, values, parts)
+    # Groups that fit a task move once, for all values.
+    others = [c for c in rows.columns if c not in values]
+    return by_key(rows, total or 0, group).select(*others, *[doubled_rank([group], v).alias(v) for v in values])
+
+
+def _rank_in_parts(rows: DataFrame, group: str, values: list[str], parts: int) -> DataFrame:
     """Replace each of `values` by its doubled rank in the group, without bringing a whole group into one task.
 
     A sketch per group gives cut points for every value.  Rows are ranked between cuts, and the
@@ -44,9 +56,10 @@ def _rank_large_groups(rows: DataFrame, group: str, values: list[str], parts: in
     cuts = rows.groupBy(group).agg(*[F.percentile_approx(v, shares, 1000).alias(f"_cuts_{v}") for v in values])
     rows = rows.join(cuts, group).select(*rows.columns, *[
         F.size(F.filter(f"_cuts_{v}", below(v))).alias(f"_part_{v}") for v in values])
+    unranked = rows  # counted for every value, so that no ranking is done again for the next
     for v in values:
         lower = Window.partitionBy(group).orderBy(f"_part_{v}").rowsBetween(Window.unboundedPreceding, -1)
-        starts = rows.groupBy(group, f"_part_{v}").agg(F.count(F.lit(1)).alias("_n")).select(
+        starts = unranked.groupBy(group, f"_part_{v}").agg(F.count(F.lit(1)).alias("_n")).select(
             group, f"_part_{v}", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_start"))
         inside = rows.withColumn("_inside", doubled_rank([group, f"_part_{v}"], v))
         rows = inside.join(starts, [group, f"_part_{v}"]).withColumn(v, F.col("_inside") + 2 * F.col("_start")).drop(
@@ -54,10 +67,12 @@ def _rank_large_groups(rows: DataFrame, group: str, values: list[str], parts: in
     return rows
 
 
-def population_rate_correlation(clean: DataFrame, localities: DataFrame, parts: int = 32) -> DataFrame:
+def population_rate_correlation(clean: DataFrame, localities: DataFrame, parts: int = 32,
+                                task_rows: int = 2 * TASK_ROWS) -> DataFrame:
     """Per report date, how population and the rates per inhabitant go together across localities.
 
     Localities without a positive population are left out.  Negative values mean that smaller localities have higher rates.
+    A date with more than `task_rows` localities is ranked in `parts` parts.
     """
     places = localities.where(F.col("population") > 0).select(S.KEY, "population")
     people = F.col("population").cast("double")
@@ -66,7 +81,7 @@ def population_rate_correlation(clean: DataFrame, localities: DataFrame, parts:
         (F.col(S.DEATHS).cast("double") / people).alias("death_rate"))
     path = f"{new_run_dir(clean.sparkSession, label='rates')}/rated"
     write_stage(rated, path)
-    ranked = _rank_large_groups(read_stage(clean.sparkSession, path, rated.schema), S.DATE, ["population", "case_rate", "death_rate"], parts)
+    ranked = _rank_in_groups(read_stage(clean.sparkSession, path, rated.schema), S.DATE, ["population", "case_rate", "death_rate"], parts, task_rows)
     return ranked.groupBy(S.DATE).agg(
         F.count(F.lit(1)).alias("n_localities"), rank_correlation("population", "case_rate").alias("cases_correlation"),
         rank_correlation("population", "death_rate").alias("deaths_correlation"))

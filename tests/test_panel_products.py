@@ -159,6 +159,15 @@ def test_wave_lags_equal_a_plain_search(spark):
     assert got["B"][0] > 0 > got["C"][0]
 
 
+def test_dates_with_many_localities_are_ranked_in_parts(spark):
+    draw = random.Random(3)
+    clean = spark.createDataFrame([(i, day(d), Decimal(draw.randint(0, 30)), draw.randint(0, 5)) for d in range(3) for i in range(80)],
+                                  "locality_id long, report_date date, cases decimal(20,1), deaths long")
+    places = spark.createDataFrame([(i, draw.randint(1, 40)) for i in range(80)], "locality_id long, population long")
+    whole, cut = (sorted(map(tuple, correlation.population_rate_correlation(clean, places, parts=5, task_rows=n).collect())) for n in (80, 79))
+    assert whole == cut and len(whole) == 3
+
+
 def test_repaired_records_compete_with_accepted_ones(spark, tmp_path):
     """Made-up reports and lines, some of them damaged on purpose."""
     feed = [(1, day(0), "N", "A", 5, 1, 30), (1, day(2), "S", "B", 9, 1, 30), (1, day(1), None, "A", 7, 1, 30), (1, day(2), "", " ", 8, 2, 40),
