@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus import schema as S
 from cumulus.operators.panel import clean_panel
+from cumulus.operators.spread import by_key
 
 _KEYS = [S.KEY, S.DATE]
 _VALUES = [S.REGION, S.STATE, S.CASES, S.DEATHS]
 
 
-def latest_lines(accepted_lines: DataFrame) -> DataFrame:
-    """One row per locality and day from accepted lines: the one delivered last.
+def unified_panel(reports: DataFrame, accepted_lines: DataFrame) -> DataFrame:
+    """The clean panel of both feeds; where both report a locality's day, the typed feed counts.
 
-    Files are dated in their names, so the greatest last part of file_name wins, then the
-    greatest whole name, then the last line.
+    Of several reports for a day the latest counts, as in `merge.current_reports`.  Of several lines the one delivered last
+    counts: files are dated in their names, so the greatest last part of file_name wins, then the greatest whole name, then the
+    last line.  Both feeds are brought together by locality once, which also serves the panel's daily values.
     """
-    order = F.struct(F.substring_index("file_name", "/", -1).alias("part"), "file_name", "line_no", *_VALUES)
-    return accepted_lines.groupBy(*_KEYS).agg(F.max(order).alias("best")).select(
-        *_KEYS, *[F.col(f"best.{c}").alias(c) for c in _VALUES])
-
-
-def unified_panel(current: DataFrame, accepted_lines: DataFrame) -> DataFrame:
-    """The clean panel of both feeds; where both report a locality's day, the typed feed counts."""
-    feed = current.select(*_KEYS, *_VALUES, F.lit("feed").alias("source"))
-    lines = latest_lines(accepted_lines).join(current.select(*_KEYS), _KEYS, "left_anti")
-    return clean_panel(feed.unionByName(lines.withColumn("source", F.lit("lines"))), keep=("source",))
+    feed = reports.select(*_KEYS, *_VALUES, S.RECEIVED, F.lit("feed").alias("source"))
+    lines = accepted_lines.select(*_KEYS, *_VALUES, F.lit("lines").alias("source"), "file_name", "line_no",
+                                  F.substring_index("file_name", "/", -1).alias("part"))
+    rows = feed.unionByName(lines, allowMissingColumns=True)
+    newest = Window.partitionBy(*_KEYS).orderBy("source", *[F.desc(c) for c in (
+        S.RECEIVED, "part", "file_name", "line_no", S.CASES, S.DEATHS, S.REGION, S.STATE)])
+    chosen = by_key(rows, rows.count()).withColumn("_place", F.row_number().over(newest)).where("_place = 1")
+    return clean_panel(chosen, keep=("source",))

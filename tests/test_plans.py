@@ -58,6 +58,15 @@ def test_partitions_by_locality_do_not_grow_with_the_table(spark):
     assert spread.by_key(rows, 20 * spread.TASK_ROWS).rdd.getNumPartitions() == 20
 
 
+def test_one_exchange_brings_both_feeds_together(spark, sf001):
+    from cumulus.operators.united import unified_panel
+    from cumulus.sources.lines import accepted_lines, parse_lines
+
+    raw = validation.accepted_reports(tables.read_reports(spark, sf001))
+    plan = physical(unified_panel(raw, accepted_lines(parse_lines(tables.read_report_lines(spark, sf001)))))
+    assert len(re.findall(r"Exchange ", plan)) == 1 and "Join" not in plan
+
+
 def test_stored_deltas_are_read_without_an_exchange(spark, sf001):
     from cumulus.plans import queries
 
