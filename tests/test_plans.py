@@ -80,3 +80,11 @@ def test_first_lines_are_found_without_sorting(spark):
                                   "value string, file string, block long, at long")
     assert sorted(map(tuple, first_lines(lines).collect())) == [("a", "head"), ("b", "other")]
     assert "Sort" not in physical(first_lines(lines))
+
+
+def test_scores_sort_a_bounded_number_of_rows_a_task(spark, sf001):
+    from cumulus.operators.advanced import report_anomaly_scores
+    from cumulus.plans import queries
+
+    plan = physical(report_anomaly_scores(queries._clean(spark, sf001)))
+    assert len(re.findall(r"Exchange ", plan)) == 1 and "REPARTITION_BY_NUM" in plan
