@@ -57,9 +57,7 @@ VIEWS = {
     "correction_log": """
         SELECT report_date, locality_id, state, region, new_cases, new_deaths, correction_flag FROM panel WHERE correction_flag = 1""",
     "daily_deltas": """
-        SELECT locality_id, report_date, region, state, cases, deaths,
-               CAST(cases - lag(cases) OVER days AS DECIMAL(20,1)) AS cases_delta, deaths - lag(deaths) OVER days AS deaths_delta
-        FROM panel WINDOW days AS (PARTITION BY locality_id ORDER BY report_date)""",
+        SELECT locality_id, report_date, region, state, cases, deaths, cases_delta, deaths_delta FROM panel""",
 }
 
 

@@ -88,3 +88,10 @@ def test_scores_sort_a_bounded_number_of_rows_a_task(spark, sf001):
 
     plan = physical(report_anomaly_scores(queries._clean(spark, sf001)))
     assert len(re.findall(r"Exchange ", plan)) == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_published_deltas_are_read_as_stored(spark, sf001, tmp_path):
+    from cumulus.plans import queries, serving
+
+    serving.publish(str(tmp_path), queries._clean(spark, sf001), queries._localities(spark, sf001), queries._state_population(spark, sf001))
+    assert "Window" not in physical(serving.attach(spark.newSession(), str(tmp_path))["daily_deltas"])
