@@ -95,3 +95,9 @@ def test_published_deltas_are_read_as_stored(spark, sf001, tmp_path):
 
     serving.publish(str(tmp_path), queries._clean(spark, sf001), queries._localities(spark, sf001), queries._state_population(spark, sf001))
     assert "Window" not in physical(serving.attach(spark.newSession(), str(tmp_path))["daily_deltas"])
+
+
+def test_merge_groups_reports_by_locality_only(spark, sf001):
+    merged = merge.current_reports(validation.accepted_reports(tables.read_reports(spark, sf001)))
+    groups = re.findall(r"Window \[.*?\], \[(.*?)\], \[", physical(merged))
+    assert groups and all(re.fullmatch(r"locality_id#\d+L?", g) for g in groups)
