@@ -101,3 +101,9 @@ def test_merge_groups_reports_by_locality_only(spark, sf001):
     merged = merge.current_reports(validation.accepted_reports(tables.read_reports(spark, sf001)))
     groups = re.findall(r"Window \[.*?\], \[(.*?)\], \[", physical(merged))
     assert groups and all(re.fullmatch(r"locality_id#\d+L?", g) for g in groups)
+
+
+def test_state_sums_do_not_sort_the_panel(spark, sf001):
+    plan = physical(panel.state_daily_panel(panel.clean_panel(tables.read_reports(spark, sf001))))
+    # The aggregate nearest to the panel's rows stands last in the plan.
+    assert re.findall(r"(\w+Aggregate)\(", plan)[-1] == "HashAggregate"
