@@ -1,6 +1,7 @@
 """Exact rounding of ratios, compared with Python fractions, on both arithmetic paths."""
 
 import random
+import re
 from decimal import Decimal
 from fractions import Fraction
 
@@ -40,3 +41,10 @@ def test_exact_ratio_matches_fractions(spark):
             if not (want == got or (want is None and got is None)):
                 bad.append((r["n"], r["d"], k, p, want, got))
     assert not bad, bad[:5]
+
+
+def test_ratio_stays_short_enough_to_be_compiled(spark, capsys):
+    rows = spark.range(9).selectExpr("cast(id as decimal(20,1)) n", "id d")
+    rows.select(exact_ratio("n", "d", 100000, 2), exact_ratio("d", "n", 100000, 2)).explain("codegen")
+    # The JVM runs methods of over 8,000 bytes without compiling them.
+    assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
