@@ -45,6 +45,13 @@ def test_exact_ratio_matches_fractions(spark):
 
 def test_ratio_stays_short_enough_to_be_compiled(spark, capsys):
     rows = spark.range(9).selectExpr("cast(id as decimal(20,1)) n", "id d")
-    rows.select(exact_ratio("n", "d", 100000, 2), exact_ratio("d", "n", 100000, 2)).explain("codegen")
+    rows.select(exact_ratio("n", "d", 100000, 2, many_rows=True), exact_ratio("d", "n", 100000, 2, many_rows=True)).explain("codegen")
     # The JVM runs methods of over 8,000 bytes without compiling them.
     assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+
+
+def test_ratio_for_many_rows_is_as_exact(spark):
+    pairs = [(Decimal("-3.0"), 96), (Decimal("0.5"), 0), (None, 3), (Decimal("999999999999999999.9"), 7), (Decimal("-123456789012345678.0"), 3)]
+    df = spark.createDataFrame(pairs, "n decimal(20,1), d long")
+    got = df.select("n", "d", exact_ratio("n", "d", 100000, 2, many_rows=True).alias("r")).collect()
+    assert [r["r"] for r in got] == [reference(r["n"], r["d"], 100000, 2) for r in got]
